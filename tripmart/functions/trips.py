@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
@@ -15,58 +15,65 @@ def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
     return F.timestamp_diff("MINUTE", pickup, dropoff).cast("double")
 
 
-def double_text(x: Column) -> Column:
+def _plain_from_exponent(x: Column, printed: Column) -> Column:
+    """Plain decimal text of a double that prints in exponent form (below 1e-3 or from 1e7 up)."""
+    exact = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+$|(\.\d*?[1-9])0+$", "$1")
+    return F.coalesce(exact, printed)
+
+
+def double_text(x: Column, printed: Column | None = None) -> Column:
     """Shortest decimal text of a double, never in exponent form: 12, 12.5, 0.00001.
 
-    Infinities and NaN read ``inf``, ``-inf`` and ``nan``.
+    Infinities and NaN read ``inf``, ``-inf`` and ``nan``. ``printed`` may pass
+    ``x`` already cast to string, so the cast is done once. Values printed in
+    plain form only lose a trailing ``.0``; the rare exponent form is expanded.
     """
-    s = x.cast("string")
-    sci = r"^(-?)(\d+)(?:\.(\d+))?E(-?\d+)$"
-    sign = F.regexp_extract(s, sci, 1)
-    whole = F.regexp_extract(s, sci, 2)
-    digits = F.regexp_replace(F.concat(whole, F.regexp_extract(s, sci, 3)), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    point = F.length(whole) + F.regexp_extract(s, sci, 4).cast("int")
-    n = F.length(digits)
-    expanded = F.concat(
-        sign,
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))),
-    )
-    plain = F.regexp_replace(F.regexp_replace(s, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    s = x.cast("string") if printed is None else printed
     return (
         F.when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(s.rlike(sci), expanded)
-        .otherwise(plain)
+        .when(s.contains("E"), _plain_from_exponent(x, s))
+        .when(s.endswith(".0"), F.substring(s, F.lit(1), F.length(s) - 2))
+        .otherwise(s)
     )
 
 
-def timestamp_text(ts: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS+00`` with a 3-digit fraction for whole milliseconds, else 6 digits."""
-    base = F.substring(ts.cast("string"), 1, 19)
-    micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long") % 1_000_000
+def timestamp_text(ts: Column, printed: Column | None = None) -> Column:
+    """``YYYY-MM-DD HH:MM:SS+00`` with a 3-digit fraction for whole milliseconds, else 6 digits.
+
+    Built from the timestamp's own text, so no time zone is involved.
+    ``printed`` may pass the timestamp already cast to string.
+    """
+    s = ts.cast("string") if printed is None else printed
+    six = F.rpad(F.substring(s, 21, 6), 6, "0")
     frac = (
-        F.when(micros == 0, F.lit(""))
-        .when(micros % 1000 == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("long").cast("string"), 3, "0")))
-        .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
+        F.when(F.length(s) <= 19, F.lit(""))
+        .when(F.substring(six, 4, 3) == "000", F.concat(F.lit("."), F.substring(six, 1, 3)))
+        .otherwise(F.concat(F.lit("."), six))
     )
-    return F.concat(base, frac, F.lit("+00"))
+    return F.concat(F.substring(s, 1, 19), frac, F.lit("+00"))
 
 
-def key_text(col: Column, kind: str) -> Column:
+def key_text(col: Column, kind: str, printed: Column | None = None) -> Column:
     if kind == "timestamp":
-        return timestamp_text(col)
+        return timestamp_text(col, printed)
     if kind == "double":
-        return double_text(col)
+        return double_text(col, printed)
     return col.cast("string")
 
 
-def surrogate_key(columns: Sequence[tuple[str, str]], null_text: str = schemas.KEY_NULL_TEXT) -> Column:
-    """Lower-case hex MD5 of the fields' text joined by '-', nulls written as ``null_text``."""
-    parts = [F.coalesce(key_text(F.col(name), kind), F.lit(null_text)) for name, kind in columns]
+def surrogate_key(columns: Sequence[tuple[str, str]], null_text: str = schemas.KEY_NULL_TEXT,
+                  printed: dict[str, str] | None = None) -> Column:
+    """Lower-case hex MD5 of the fields' text joined by '-', nulls written as ``null_text``.
+
+    ``printed`` maps a field to a column already holding its string cast.
+    """
+    printed = printed or {}
+    parts = [
+        F.coalesce(key_text(F.col(name), kind, F.col(printed[name]) if name in printed else None), F.lit(null_text))
+        for name, kind in columns
+    ]
     return F.md5(F.concat_ws("-", *parts))
 
 
@@ -78,6 +85,14 @@ TRIP_KEY_FIELDS = (
     ("dropoff_location_id", "long"),
     ("total_amount", "double"),
 )
+PRINTED_KEY_FIELDS = ("pickup_datetime", "dropoff_datetime", "total_amount")
+
+
+def with_trip_id(df: DataFrame, name: str = "trip_id") -> DataFrame:
+    """Add the surrogate trip key, printing each timestamp and amount once per row."""
+    printed = {f: f"__{f}_text" for f in PRINTED_KEY_FIELDS}
+    staged = df.select("*", *[F.col(f).cast("string").alias(alias) for f, alias in printed.items()])
+    return staged.withColumn(name, surrogate_key(TRIP_KEY_FIELDS, printed=printed)).drop(*printed.values())
 
 
 def trip_id() -> Column:

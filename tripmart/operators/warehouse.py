@@ -38,9 +38,9 @@ def silver_trips(standardized: DataFrame,
 
     Repeated trips stay repeated; the key is not unique.
     """
-    kept = standardized.where(valid_trip())
+    kept = tf.with_trip_id(standardized.where(valid_trip()))
     return kept.select(
-        tf.trip_id().alias("trip_id"),
+        "trip_id",
         "vendor_id",
         "pickup_datetime",
         "dropoff_datetime",

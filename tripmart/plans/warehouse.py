@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.operators import standardize as st
@@ -75,12 +76,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> None:
+        """Replace one table; its row count is observed while it is written."""
         path = self.path(name)
+        seen = Observation(name)
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        self._write(name, df, path)
+        self.written[name] = int(seen.get["rows"])
+
+    def _write(self, name: str, df: DataFrame, path: str) -> None:
         if name == "silver_trips":
             sink.write_daily(df, path, "overwrite", sort_cols=("pickup_location_id", "payment_type"))
         elif name == "fact_trips":
@@ -126,7 +135,9 @@ class Warehouse:
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
-        counts = [(name, self.spark.read.parquet(self.path(name)).count()) for name in schemas.WAREHOUSE_TABLES]
+        """Rows of each table as written by this run (stored tables are counted when not rewritten)."""
+        counts = [(name, self.written[name] if name in self.written else self.spark.read.parquet(self.path(name)).count())
+                  for name in schemas.WAREHOUSE_TABLES]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -1,8 +1,8 @@
 """Table writers with the layouts the warehouse uses.
 
 * daily tables are partitioned by the day of a timestamp through a helper
-  date column, range-partitioned first so a busy day is split across tasks and
-  each task writes to few day folders;
+  date column, rebalanced first so each day lands in few files while a busy
+  day is still split across tasks;
 * source-month tables are partitioned by the path label (taxi_type, year,
   month) and reloaded one (taxi_type, year) at a time, so a reload replaces
   exactly the months it covers, including months that became empty;
@@ -23,9 +23,10 @@ DAY_COLUMN = "pickup_day"
 
 
 def _layout(df: DataFrame, part_col: str, sort_cols: Sequence[str]) -> DataFrame:
-    # Range partitioning on (day, sort keys) bounds every task to a slice of
-    # consecutive days and splits heavy days; AQE picks the partition count.
-    return df.repartitionByRange(part_col, *sort_cols).sortWithinPartitions(part_col, *sort_cols)
+    # Rebalancing on the partition column sends each day to few tasks (few
+    # files per folder) while adaptive execution splits a skewed day and
+    # merges small ones; unlike range partitioning it needs no sampling pass.
+    return df.hint("rebalance", part_col).sortWithinPartitions(part_col, *sort_cols)
 
 
 def write_daily(df: DataFrame, path: str, mode: str, ts_col: str = "pickup_datetime",
@@ -81,7 +82,7 @@ def replace_source_years(df: DataFrame, path: str, pairs: Iterable[tuple[str, in
     """
     for taxi_type, year in pairs:
         part = df.where((F.col("taxi_type") == taxi_type) & (F.col("year") == year)).drop("taxi_type", "year")
-        (part.repartitionByRange("month", *sort_cols).sortWithinPartitions("month", *sort_cols)
+        (_layout(part, "month", sort_cols)
          .write.mode("overwrite").partitionBy("month").parquet(pair_path(path, taxi_type, year)))
 
 
