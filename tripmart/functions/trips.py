@@ -16,8 +16,16 @@ def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
 
 
 def _plain_from_exponent(x: Column, printed: Column) -> Column:
-    """Plain decimal text of a double that prints in exponent form (below 1e-3 or from 1e7 up)."""
-    exact = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+$|(\.\d*?[1-9])0+$", "$1")
+    """Plain decimal text of a double that prints in exponent form (below 1e-3 or from 1e7 up).
+
+    The double converts to a decimal through its shortest text, so padding the
+    digits out with a wide enough scale and trimming the zeros gives the same
+    digits in plain form.
+    """
+    small = x.try_cast("decimal(38,37)").cast("string")
+    large = x.try_cast("decimal(38,18)").cast("string")
+    wide = F.when(F.abs(x) < 1, small).otherwise(large)
+    exact = F.regexp_replace(wide, r"\.?0+$|(\.\d*?[1-9])0+$", "$1")
     return F.coalesce(exact, printed)
 
 
