@@ -32,6 +32,13 @@ def dataset_root(spark: SparkSession, source: str, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{digest}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop filesystem."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame into the shared checkpoint folder (survives lost executors)."""
     scratch_root(df.sparkSession)
