@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import ingest as ing
 from tripmart.operators import listing as lst
-from tripmart.workspace import dataset_root, read_table
+from tripmart.workspace import dataset_root, path_exists, read_table
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +124,54 @@ def skip_unlabelled_files(spark: SparkSession, folder: str) -> DataFrame:
 def skip_corrupt_files(spark: SparkSession, folder: str) -> DataFrame:
     return lst.corrupt_files(_listing(spark, folder))
 
+
+
+def run_incremental_ingest(spark: SparkSession, requests: DataFrame, landing_root: str, table_path: str,
+                           state_root: str, base: str = ing.schemas.DEFAULT_SOURCE_BASE,
+                           opener: ing.Opener = ing.http_open, parallelism: int | None = None) -> DataFrame:
+    """Land the missing months of every request and reload the years that changed.
+
+    Steps: work items from the requests; items already present in the landing
+    folder are skipped unless forced; each remaining file is fetched once on
+    the executors and landed unchanged under its key; the outcomes are stored
+    once (a retried task must not change them); then every month of each
+    (service, year) that received a file is reloaded into the source-month
+    table. Nothing is reloaded when nothing arrived, and a rerun after a stop
+    only fetches months still missing. Returns one row per request and item.
+    """
+    from tripmart.plans import loads
+    from tripmart.sources.files import list_landing
+
+    items = ing.source_locations(ing.manifest(requests), base)
+    listing = list_landing(spark, landing_root).select("path") if path_exists(spark, landing_root) else \
+        spark.createDataFrame([], "path string")
+    marked = ing.mark_landed(items, listing)
+    todo = marked.where(~F.col("landed") | F.col("force_reprocess"))
+    to_fetch = todo.select("url", "landing_key").distinct().select(
+        F.lit(0).cast("long").alias("request_id"), F.lit(None).cast("string").alias("taxi_type"),
+        F.lit(None).cast("long").alias("year"), F.lit(None).cast("long").alias("month"), "url", "landing_key")
+    fetched_path = f"{state_root.rstrip('/')}/fetch_outcomes"
+    ing.fetch_to_landing(to_fetch, landing_root, opener, parallelism=parallelism).select(
+        "landing_key", "status", "http_status", "bytes", "error").write.mode("overwrite").parquet(fetched_path)
+    fetched = spark.read.parquet(fetched_path)
+    judged = marked.join(fetched, "landing_key", "left").select(
+        *ing.ITEM_KEY,
+        F.when(F.col("landed") & ~F.col("force_reprocess"), F.lit("skipped")).otherwise(F.col("status")).alias(
+            "status"),
+        "landing_key",
+    )
+    pair = Window.partitionBy("request_id", "taxi_type", "year")
+    report = judged.select(
+        *ing.ITEM_KEY, "status",
+        F.when(F.col("status") == "ok", F.col("landing_key")).alias("landing_key"),
+        F.max((F.col("status") == "ok").cast("int")).over(pair).cast("boolean").alias("reloaded"),
+    )
+    report_path = f"{state_root.rstrip('/')}/ingest_report"
+    report.write.mode("overwrite").parquet(report_path)
+    stored = spark.read.parquet(report_path)
+    # One row per changed (service, year): a handful, needed on the driver to plan the reloads.
+    changed = {(r["taxi_type"], int(r["year"])) for r in
+               stored.where("reloaded").select("taxi_type", "year").distinct().collect()}
+    if changed:
+        loads.reload_source_years(spark, landing_root, table_path, changed)
+    return stored
