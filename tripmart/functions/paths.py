@@ -47,6 +47,31 @@ def path_label(path: Column) -> tuple[Column, Column, Column]:
     return tuple(F.when(hive_hit, a).otherwise(b) for a, b in zip(h, f))
 
 
+def label_matches(path: Column) -> tuple[Column, Column]:
+    """The text matched by the folder pattern and by the file-name pattern ('' when none)."""
+    return (F.regexp_extract(path, schemas.HIVE_LABEL_PATTERN, 0),
+            F.regexp_extract(path, schemas.FILENAME_LABEL_PATTERN, 0))
+
+
+def label_from_matches(hive: Column, name: Column) -> tuple[Column, Column, Column]:
+    """(taxi_type, year, month) from the two matched texts of :func:`label_matches`.
+
+    A folder match reads ``taxi_type=T/year=Y/month=M``; a file-name match ends
+    in ``_tripdata_YYYY-MM`` (17 characters), the service being everything
+    before. Plain string slicing keeps the per-row work to the two searches.
+    """
+    n = F.length(name)
+    hive_hit = hive != ""
+    name_hit = name != ""
+    taxi = (F.when(hive_hit, F.substring_index(F.substring_index(hive, "/", 1), "=", -1))
+            .when(name_hit, F.substring(name, F.lit(1), n - 17)))
+    year = (F.when(hive_hit, F.substring_index(F.substring_index(hive, "/", 2), "=", -1))
+            .when(name_hit, F.substring(name, n - 6, F.lit(4))))
+    month = (F.when(hive_hit, F.substring_index(hive, "=", -1))
+             .when(name_hit, F.substring(name, n - 1, F.lit(2))))
+    return taxi, year.cast("long"), month.cast("long")
+
+
 def glob_regex(pattern: str) -> str:
     """Anchored regex for a glob where ``*`` is any text without '/'."""
     return "^" + "[^/]*".join(re.escape(part) for part in pattern.split("*")) + "$"

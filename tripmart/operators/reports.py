@@ -184,11 +184,14 @@ def heavy_pickup_zones(fact: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def star_trips(fact: DataFrame, dates: DataFrame, times: DataFrame, locations: DataFrame,
-               payments: DataFrame, rates: DataFrame, date_rows: int | None = None) -> DataFrame:
+               date_rows: int | None = None) -> DataFrame:
     """The fact table with its date, time, location, payment and rate attributes.
 
     Left joins keep every fact row; a location id listed twice yields a row for
-    each listing. All dimensions are broadcast after a size check.
+    each listing. Date, time and location dimensions are broadcast after a size
+    check. The payment and rate dimensions hold one labelled row per code
+    present in silver, so every fact code finds exactly its label there; the
+    label is computed from the code instead, which spares two scans of silver.
     """
     d = small_side(dates.select(F.col("date_id").alias("pickup_date_id"), "day_of_week", "day_category"), date_rows)
     t = small_side(times.select(F.col("time_id").alias("pickup_time_id"), "hour", "time_of_day_category"), 24)
@@ -197,13 +200,12 @@ def star_trips(fact: DataFrame, dates: DataFrame, times: DataFrame, locations: D
                     F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
     do = loc.select(F.col("location_id").alias("dropoff_location_id"),
                     F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone"))
-    pay = small_side(payments.select("payment_id", "payment_method"))
-    rate = small_side(rates.select(F.col("rate_id").alias("rate_code_id"), "rate_type"))
     joined = (fact.join(d, "pickup_date_id", "left").join(t, "pickup_time_id", "left")
-              .join(pu, "pickup_location_id", "left").join(do, "dropoff_location_id", "left")
-              .join(pay, "payment_id", "left").join(rate, "rate_code_id", "left"))
+              .join(pu, "pickup_location_id", "left").join(do, "dropoff_location_id", "left"))
     return joined.select(
         "trip_id", "taxi_type_id", "pickup_date", "day_of_week", "day_category", "hour", "time_of_day_category",
-        "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone", "payment_method", "rate_type",
+        "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",
+        tf.payment_label(F.col("payment_id")).alias("payment_method"),
+        tf.rate_label(F.col("rate_code_id")).alias("rate_type"),
         "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount",
     )

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.functions import parsing
-from tripmart.functions.paths import path_label
+from tripmart.functions.paths import label_from_matches, label_matches
 
 REJECT_COLUMN = "reject_column"
 SOURCE_FILE = "source_file"
@@ -78,7 +78,12 @@ def standardize_with_rejects(
     positional = raw.toDF(*[f"_c{i}" for i in range(len(fields))])
     chosen = resolve_aliases(names, aliases, skip=(path_col,))
     path = F.col(f"_c{path_pos}")
-    taxi_type, year, month = label if label is not None else path_label(path)
+    if label is None:
+        # Each path pattern is searched once per row; the labels are sliced from the matches.
+        hive, name = label_matches(path)
+        positional = positional.select("*", hive.alias("_hive_match"), name.alias("_name_match"))
+        label = label_from_matches(F.col("_hive_match"), F.col("_name_match"))
+    taxi_type, year, month = label
     labels = {"taxi_type": taxi_type, "year": year, "month": month}
 
     out: list[Column] = []

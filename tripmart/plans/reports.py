@@ -26,10 +26,8 @@ DAYS = wh.calendar_days(schemas.CALENDAR_START, schemas.CALENDAR_END)
 
 
 def star_trips(spark: SparkSession, folder: str) -> DataFrame:
-    silver = silver_rows(spark, folder)
-    fact = wh.fact_trips(silver, wh.dim_date(spark), wh.dim_time(spark), date_rows=DAYS)
-    return r.star_trips(fact, wh.dim_date(spark), wh.dim_time(spark), zone_dimension(spark, folder),
-                        wh.dim_payments(silver), wh.dim_rate_types(silver), date_rows=DAYS)
+    return r.star_trips(fact_rows(spark, folder), wh.dim_date(spark), wh.dim_time(spark),
+                        zone_dimension(spark, folder), date_rows=DAYS)
 
 
 def trips_by_zone_day(spark: SparkSession, folder: str) -> DataFrame:
