@@ -112,6 +112,35 @@ def standardize_with_rejects(
     )
 
 
+def may_hold_infinity(raw: DataFrame, path_col: str = SOURCE_FILE,
+                      aliases: Mapping[str, str] = schemas.COLUMN_ALIASES) -> Column | None:
+    """A filter on the raw columns keeping every row that could be rejected, or None if none can be.
+
+    On double columns it is an equality test against the two infinities, which
+    the Parquet reader answers from row-group statistics, so a scan for the
+    rare rejected rows skips almost all of the data.
+    """
+    fields = raw.schema.fields
+    chosen = resolve_aliases([f.name for f in fields], aliases, skip=(path_col,))
+    tests = []
+    for target in schemas.INTEGER_COLUMNS:
+        pos = chosen.get(target)
+        if pos is None:
+            continue
+        col = F.col(f"`{fields[pos].name}`")
+        source = fields[pos].dataType
+        if isinstance(source, (T.DoubleType, T.FloatType)):
+            tests.append(col.isin(float("inf"), float("-inf")))
+        elif isinstance(source, T.StringType):
+            tests.append(parsing.is_infinite(parsing.number_from_text(col)))
+    if not tests:
+        return None
+    cond = tests[0]
+    for t in tests[1:]:
+        cond = cond | t
+    return F.coalesce(cond, F.lit(False))
+
+
 def kept_rows(flagged: DataFrame) -> DataFrame:
     """Standardized rows that converted cleanly, with their source file."""
     return flagged.where(F.col(REJECT_COLUMN).isNull()).drop(REJECT_COLUMN)

@@ -239,6 +239,16 @@ def flagged_from_files(spark: SparkSession, root: str, files: list[LandedFile])
     return reduce(DataFrame.unionByName, groups)
 
 
+def rejected_from_files(spark: SparkSession, root: str, files: list[LandedFile]) -> DataFrame | None:
+    """Rejected rows of the given files, found by a scan that only reads row groups holding infinities."""
+    parts = []
+    for raw in read_raw_groups(spark, root, files):
+        candidates = st.may_hold_infinity(raw, PATH_COL)
+        if candidates is not None:
+            parts.append(st.rejected_rows(st.standardize_with_rejects(raw.where(candidates), PATH_COL)))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def empty_flagged(spark: SparkSession) -> DataFrame:
     from tripmart import schemas
 
