@@ -17,18 +17,20 @@ from tripmart.functions import trips as tf
 from tripmart.operators.joins import small_side
 
 
-def valid_trip(passengers: Column | None = None) -> Column:
-    """The silver validity rule; a null or NaN in a tested column fails it."""
-    p = F.col("passenger_count")
+def valid_trip() -> Column:
+    """The silver validity rule; a null or NaN in a tested column fails it.
+
+    A plain conjunction, so the optimizer can push each test on a raw column
+    (fare and distance where files store them as doubles) into the scan.
+    """
     fare = F.col("fare_amount")
     dist = F.col("trip_distance")
-    rule = (
-        (p > 0)
+    return (
+        (F.col("passenger_count") > 0)
         & (fare > 0) & ~F.isnan(fare)
         & (dist > 0) & ~F.isnan(dist)
         & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     )
-    return F.coalesce(rule, F.lit(False))
 
 
 def silver_trips(standardized: DataFrame,
