@@ -110,12 +110,18 @@ def _plan(df) -> str:
 def test_trip_path_plans_stay_in_the_jvm_without_shuffles(spark, tables):
     fact = warehouse.fact_rows(spark, tables)
     plan = _plan(fact)
-    assert plan.count("BroadcastHashJoin") == 4
-    assert "SortMergeJoin" not in plan
-    assert "ShuffleExchange" not in plan.replace("BroadcastExchange", "")
+    assert "Join" not in plan and "Exchange" not in plan
     for df in (warehouse.silver_rows(spark, tables), fact, wh.trip_metrics(fact)):
         p = _plan(df)
-        assert "EvalPython" not in p and "PythonUDF" not in p
+        assert "EvalPython" not in p and "PythonUDF" not in p and "Exchange" not in p
+
+
+def test_dimension_lookups_equal_key_rules(spark, tables):
+    silver = warehouse.silver_rows(spark, tables)
+    joined = wh.fact_trips(silver, wh.dim_date(spark), wh.dim_time(spark), date_rows=7670)
+    plan = _plan(joined)
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, wh.fact_trips_keyed(silver).collect()))
 
 
 def test_scans_read_only_needed_columns(spark, tables):

@@ -65,6 +65,17 @@ def calendar_days(start: dt.date, end: dt.date) -> int:
     return (end - start).days + 1
 
 
+def date_key(d: Column, start: dt.date = schemas.CALENDAR_START, end: dt.date = schemas.CALENDAR_END,
+             key_base: int = schemas.DATE_KEY_BASE) -> Column:
+    """The date dimension's key of a date: days since ``start`` plus ``key_base``; null outside the calendar."""
+    return F.when(d.between(F.lit(start), F.lit(end)), (F.datediff(d, F.lit(start)) + key_base).cast("long"))
+
+
+def time_key(hour: Column, key_base: int = schemas.TIME_KEY_BASE) -> Column:
+    """The time dimension's key of a whole hour."""
+    return (hour + key_base).cast("long")
+
+
 def dim_date(spark: SparkSession, start: dt.date = schemas.CALENDAR_START, end: dt.date = schemas.CALENDAR_END,
              key_base: int = schemas.DATE_KEY_BASE) -> DataFrame:
     """One row per calendar day; keys count up from ``key_base`` in date order."""
@@ -73,7 +84,7 @@ def dim_date(spark: SparkSession, start: dt.date = schemas.CALENDAR_START, end:
     )
     d = F.col("full_date")
     return days.select(
-        (F.datediff(d, F.lit(start)) + key_base).cast("long").alias("date_id"),
+        date_key(d, start, end, key_base).alias("date_id"),
         d.alias("full_date"),
         F.year(d).cast("long").alias("year"),
         tf.quarter_label(d).alias("quarter"),
@@ -88,7 +99,7 @@ def dim_time(spark: SparkSession, key_base: int = schemas.TIME_KEY_BASE) -> Data
     """The 24 whole hours of a day; keys count up from ``key_base``."""
     h = F.col("id")
     return spark.range(0, 24, 1, 1).select(
-        (h + key_base).cast("long").alias("time_id"),
+        time_key(h, key_base).alias("time_id"),
         tf.hour_text(h).alias("time_value"),
         h.cast("long").alias("hour"),
         tf.day_part(h).alias("time_of_day_category"),
@@ -164,6 +175,38 @@ def fact_trips(silver: DataFrame, dates: DataFrame, times: DataFrame,
     )
 
 
+def fact_trips_keyed(silver: DataFrame, start: dt.date = schemas.CALENDAR_START,
+                     end: dt.date = schemas.CALENDAR_END) -> DataFrame:
+    """The fact table with date and hour keys computed by the dimensions' own key rules.
+
+    Equal to :func:`fact_trips` joined to :func:`dim_date` and :func:`dim_time`,
+    whose keys are functions of the date and the hour, but with no join and no
+    broadcast at all: one projection per silver row.
+    """
+    pickup_date = F.to_date("pickup_datetime")
+    dropoff_date = F.to_date("dropoff_datetime")
+    return silver.select(
+        "trip_id",
+        "vendor_id",
+        F.col("taxi_type").alias("taxi_type_id"),
+        "passenger_count",
+        "trip_distance",
+        "trip_duration_minutes",
+        "tip_amount",
+        "fare_amount",
+        "total_amount",
+        F.col("payment_type").alias("payment_id"),
+        "rate_code_id",
+        date_key(pickup_date, start, end).alias("pickup_date_id"),
+        time_key(tf.hour_of(F.col("pickup_datetime"))).alias("pickup_time_id"),
+        date_key(dropoff_date, start, end).alias("dropoff_date_id"),
+        time_key(tf.hour_of(F.col("dropoff_datetime"))).alias("dropoff_time_id"),
+        "pickup_location_id",
+        "dropoff_location_id",
+        pickup_date.alias("pickup_date"),
+    )
+
+
 def trip_metric_columns() -> list[Column]:
     return [
         tf.duration_bin(F.col("trip_duration_minutes")).alias("trip_duration_bin"),

@@ -50,8 +50,8 @@ def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_from_silver(spark: SparkSession, silver: DataFrame) -> DataFrame:
-    days = wh.calendar_days(schemas.CALENDAR_START, schemas.CALENDAR_END)
-    return wh.fact_trips(silver, wh.dim_date(spark), wh.dim_time(spark), date_rows=days)
+    """Fact rows keyed by the rules of the generated date and time dimensions (no join needed)."""
+    return wh.fact_trips_keyed(silver)
 
 
 def zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +130,7 @@ class Warehouse:
         self.write("dim_rate_types", wh.dim_rate_types(silver))
         self.write("dim_taxi_types", wh.dim_taxi_types(spark))
         days = wh.calendar_days(schemas.CALENDAR_START, schemas.CALENDAR_END)
+        # The fact looks its keys up in the stored dimensions (broadcast, bounded by the calendar).
         fact = self.replace("fact_trips", wh.fact_trips(silver, dates, times, date_rows=days))
         self.write("trip_metrics", wh.trip_metrics(fact))
         return self.row_counts()
