@@ -34,6 +34,7 @@ JOBS = {
     "repeated_raw_rows": (reports.repeated_raw_rows, reports_sql.REPEATED_RAW_ROWS_SQL),
     "shared_trip_ids": (reports.shared_trip_ids, reports_sql.SHARED_TRIP_IDS_SQL),
     "zone_lookup_conflicts": (reports.zone_lookup_conflicts, reports_sql.ZONE_LOOKUP_CONFLICTS_SQL),
+    "implausible_trips": (reports.implausible_trips, reports_sql.IMPLAUSIBLE_TRIPS_SQL),
     "ingest_manifest": (ingest.ingest_manifest, ingest_sql.INGEST_MANIFEST_SQL),
     "source_locations": (ingest.source_locations, ingest_sql.SOURCE_LOCATIONS_SQL),
     "pending_partitions": (ingest.pending_partitions, ingest_sql.PENDING_PARTITIONS_SQL),

@@ -127,3 +127,31 @@ def zone_lookup_conflicts(zone_lookup: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("Zone")).alias("zones"),
     )
     return agg.where(F.col("rows") >= 2)
+
+
+# Limits beyond which a trip is implausible for a city taxi.
+MAX_MPH = 100.0
+MAX_MINUTES = 24 * 60
+MAX_MILES = 500.0
+MAX_TOTAL = 1000.0
+
+
+def implausible_trips(fact: DataFrame) -> DataFrame:
+    """Valid trips that still look wrong, per service and pickup month.
+
+    too_fast: above 100 mph, taking a trip under a minute as one minute;
+    too_long: over a day; too_far: over 500 miles; huge_total: a total above
+    1,000 (or infinite). A trip may count in several columns.
+    """
+    mph = F.col("trip_distance") * 60 / F.greatest(F.col("trip_duration_minutes"), F.lit(1.0))
+    return fact.groupBy(
+        "taxi_type_id",
+        F.year("pickup_date").cast("long").alias("year"),
+        F.month("pickup_date").cast("long").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(mph > MAX_MPH, 1)).alias("too_fast"),
+        F.count(F.when(F.col("trip_duration_minutes") > MAX_MINUTES, 1)).alias("too_long"),
+        F.count(F.when(F.col("trip_distance") > MAX_MILES, 1)).alias("too_far"),
+        F.count(F.when((F.col("total_amount") > MAX_TOTAL) & ~F.isnan("total_amount"), 1)).alias("huge_total"),
+    )

@@ -108,3 +108,7 @@ def unmapped_location_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return q.zone_lookup_conflicts(read_table(spark, folder, "zone_lookup"))
+
+
+def implausible_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return q.implausible_trips(fact_rows(spark, folder))

@@ -162,3 +162,12 @@ ZONE_LOOKUP_CONFLICTS_SQL = """
 SELECT CAST(LocationID AS BIGINT) AS location_id, count(*) AS rows,
        list_sort(list_distinct(list(Zone) FILTER (WHERE Zone IS NOT NULL))) AS zones
 FROM zone_lookup GROUP BY 1 HAVING count(*) >= 2"""
+
+IMPLAUSIBLE_TRIPS_SQL = f"""{_FACT}
+SELECT taxi_type_id, CAST(year(pickup_date) AS BIGINT) AS year, CAST(month(pickup_date) AS BIGINT) AS month,
+       count(*) AS trips,
+       count(*) FILTER (WHERE trip_distance * 60 / greatest(trip_duration_minutes, 1.0) > 100) AS too_fast,
+       count(*) FILTER (WHERE trip_duration_minutes > 1440) AS too_long,
+       count(*) FILTER (WHERE trip_distance > 500) AS too_far,
+       count(*) FILTER (WHERE NOT isnan(total_amount) AND total_amount > 1000) AS huge_total
+FROM f GROUP BY 1, 2, 3"""
