@@ -170,3 +170,9 @@ def test_glob_and_prefixes(spark):
                              "landing/taxi_type=a/year=2024/month=01/"])
     assert got[1] == (False, ["landing/"])
     assert got[2] == (False, ["a/", "a/b/"])
+
+
+def test_nanosecond_integers_become_microsecond_timestamps(spark):
+    df = one_col(spark, [1704067250123456789, None], "bigint")
+    got = [r[0] for r in df.select(parsing.as_timestamp(F.col("v"), T.LongType())).collect()]
+    assert got == [dt.datetime(2024, 1, 1, 0, 0, 50, 123456), None]

@@ -70,8 +70,8 @@ def integer_parts(col: Column, source: T.DataType) -> tuple[Column, Column]:
     if isinstance(source, T.BooleanType):
         return col.cast("long"), F.lit(False)
     dbl = as_double(col, source)
-    value = F.when(is_infinite(dbl), F.lit(None).cast("long")).otherwise(dbl.try_cast("long"))
-    return value, F.coalesce(is_infinite(dbl), F.lit(False))
+    # try_cast gives null for NaN, infinities and values beyond the 64-bit range.
+    return dbl.try_cast("long"), F.coalesce(is_infinite(dbl), F.lit(False))
 
 
 def ntz_from_epoch_micros(micros: Column) -> Column:
@@ -106,8 +106,8 @@ def as_timestamp(col: Column, source: T.DataType) -> Column:
     if isinstance(source, T.StringType):
         return timestamp_from_text(col)
     if isinstance(source, T.LongType):
-        # Nanosecond timestamps read as raw integers.
-        return ntz_from_epoch_micros(F.floor(col / 1000))
+        # Nanosecond timestamps read as raw integers; exact decimal division keeps every microsecond.
+        return ntz_from_epoch_micros(F.floor(col.cast("decimal(20,0)") / 1000).cast("long"))
     return F.lit(None).cast("timestamp_ntz")
 
 
