@@ -152,3 +152,13 @@ def test_stream_restart_processes_each_file_once(spark, landing, tmp_path):
     write(landing, "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01-late.parquet", yellow(2))
     run_standardize_stream(spark, landing, out, checkpoint)
     assert read_stream_output(spark, out).count() == 12
+
+
+def test_nanosecond_timestamps_load(spark, tmp_path):
+    root = str(tmp_path / "ns_zone")
+    table = yellow(2)
+    table = table.set_column(1, "tpep_pickup_datetime", table.column(1).cast(pa.timestamp("ns")))
+    table = table.set_column(2, "tpep_dropoff_datetime", table.column(2).cast(pa.timestamp("ns")))
+    write(root, "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01.parquet", table)
+    got = sorted(r["pickup_datetime"] for r in loads.flagged_landing(spark, root).collect())
+    assert got == [T0, T0 + dt.timedelta(hours=1)]
