@@ -162,3 +162,13 @@ def test_nanosecond_timestamps_load(spark, tmp_path):
     write(root, "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01.parquet", table)
     got = sorted(r["pickup_datetime"] for r in loads.flagged_landing(spark, root).collect())
     assert got == [T0, T0 + dt.timedelta(hours=1)]
+
+
+def test_columns_differing_only_by_case_are_reported_not_fatal(spark, tmp_path):
+    root = str(tmp_path / "case_zone")
+    write(root, "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01.parquet", yellow(2))
+    clash = yellow(1).append_column("vendorid", pa.array([9], pa.int32()))
+    write(root, "landing/taxi_type=yellow/year=2024/month=02/yellow_tripdata_2024-02.parquet", clash)
+    files = {f.path: f for f in src.landed_files(spark, root)}
+    assert "letter case" in files["landing/taxi_type=yellow/year=2024/month=02/yellow_tripdata_2024-02.parquet"].error
+    assert loads.flagged_landing(spark, root).count() == 2

@@ -103,6 +103,9 @@ def _footer(uri: str) -> dict:
         meta = pq.ParquetFile(handle)
         schema = meta.schema_arrow
         fields = [(f.name, arrow_type_ddl(f.type)) for f in schema]
+        if len({n.lower() for n in schema.names}) < len(schema.names):
+            # Spark resolves Parquet columns ignoring letter case, so it cannot read such a file.
+            raise ValueError(f"columns differ only by letter case: {schema.names}")
         return {
             "layout": ",".join(schema.names),
             "n_columns": len(schema.names),
