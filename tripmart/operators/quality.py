@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions import trips as tf
 
-VALIDITY_RULES = ("passengers", "fare", "distance", "time_order")
-
-
 def rule_failures() -> dict[str, Column]:
     """Each silver rule as a 'fails' flag; a null or NaN in a tested column fails."""
     p = F.col("passenger_count")

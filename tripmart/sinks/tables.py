@@ -62,12 +62,6 @@ def replace_small_table(df: DataFrame, path: str, order: Sequence[str] = ()) ->
     out.write.mode("overwrite").parquet(path)
 
 
-def source_pairs(df: DataFrame) -> list[tuple[str, int]]:
-    """Distinct (taxi_type, year) labels of a frame; a handful per load."""
-    rows = df.select("taxi_type", "year").distinct().collect()
-    return sorted((r["taxi_type"], int(r["year"])) for r in rows)
-
-
 def pair_path(path: str, taxi_type: str, year: int) -> str:
     return f"{path.rstrip('/')}/taxi_type={taxi_type}/year={year}"
 

@@ -39,12 +39,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame into the shared checkpoint folder (survives lost executors)."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables, stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
