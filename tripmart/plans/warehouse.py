@@ -81,20 +81,24 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> None:
-        """Replace one table; its row count is observed while it is written."""
+    def write(self, name: str, df: DataFrame, aligned: bool = False) -> None:
+        """Replace one table; its row count is observed while it is written.
+
+        ``aligned``: the rows come from a table already partitioned by day, so a
+        day-partitioned table is written without a shuffle.
+        """
         path = self.path(name)
         seen = Observation(name)
         df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        self._write(name, df, path)
+        self._write(name, df, path, aligned)
         self.written[name] = int(seen.get["rows"])
 
-    def _write(self, name: str, df: DataFrame, path: str) -> None:
+    def _write(self, name: str, df: DataFrame, path: str, aligned: bool = False) -> None:
         if name == "silver_trips":
             sink.write_daily(df, path, "overwrite", sort_cols=("pickup_location_id", "payment_type"))
         elif name == "fact_trips":
             sink.write_partitioned(df, path, "pickup_date",
-                                   ("pickup_location_id", "dropoff_location_id", "payment_id"))
+                                   ("pickup_location_id", "dropoff_location_id", "payment_id"), aligned=aligned)
         elif name in ("dim_date",):
             sink.replace_small_table(df, path, ("full_date",))
         elif name in ("dim_time",):
@@ -110,8 +114,8 @@ class Warehouse:
             return sink.read_daily(self.spark, self.path(name), schema)
         return sink.read_with_schema(self.spark, self.path(name), schema)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        self.write(name, df)
+    def replace(self, name: str, df: DataFrame, aligned: bool = False) -> DataFrame:
+        self.write(name, df, aligned)
         return self.read(name)
 
     def refresh(self, standardized: DataFrame, zone_lookup: DataFrame) -> DataFrame:
@@ -130,8 +134,9 @@ class Warehouse:
         self.write("dim_rate_types", wh.dim_rate_types(silver))
         self.write("dim_taxi_types", wh.dim_taxi_types(spark))
         days = wh.calendar_days(schemas.CALENDAR_START, schemas.CALENDAR_END)
-        # The fact looks its keys up in the stored dimensions (broadcast, bounded by the calendar).
-        fact = self.replace("fact_trips", wh.fact_trips(silver, dates, times, date_rows=days))
+        # The fact looks its keys up in the stored dimensions (broadcast, bounded by the calendar). Stored
+        # silver is partitioned by pickup day, which is the fact's pickup_date, so the write needs no shuffle.
+        fact = self.replace("fact_trips", wh.fact_trips(silver, dates, times, date_rows=days), aligned=True)
         self.write("trip_metrics", wh.trip_metrics(fact))
         return self.row_counts()
 

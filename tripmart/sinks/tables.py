@@ -42,8 +42,15 @@ def read_daily(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def write_partitioned(df: DataFrame, path: str, part_col: str, sort_cols: Sequence[str] = (),
-                      mode: str = "overwrite") -> None:
-    _layout(df, part_col, sort_cols).write.mode(mode).partitionBy(part_col).parquet(path)
+                      mode: str = "overwrite", aligned: bool = False) -> None:
+    """Write partitioned by ``part_col``.
+
+    ``aligned`` says the input is already laid out by that column (read from a
+    table partitioned the same way), so each task holds few partition values and
+    the rows are only sorted locally, with no shuffle.
+    """
+    laid_out = df.sortWithinPartitions(part_col, *sort_cols) if aligned else _layout(df, part_col, sort_cols)
+    laid_out.write.mode(mode).partitionBy(part_col).parquet(path)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
