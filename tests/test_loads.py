@@ -5,7 +5,9 @@ All trip values below are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pyarrow as pa
@@ -172,3 +174,15 @@ def test_columns_differing_only_by_case_are_reported_not_fatal(spark, tmp_path):
     files = {f.path: f for f in src.landed_files(spark, root)}
     assert "letter case" in files["landing/taxi_type=yellow/year=2024/month=02/yellow_tripdata_2024-02.parquet"].error
     assert loads.flagged_landing(spark, root).count() == 2
+
+
+def test_reject_scan_pushes_infinity_filter_to_parquet(spark, landing):
+    files = [f for f in src.loadable(src.landed_files(spark, landing)) if f.taxi_type == "yellow"]
+    raw = src.read_raw_groups(spark, landing, files)[0]
+    from tripmart.operators import standardize as st
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        raw.where(st.may_hold_infinity(raw, src.PATH_COL)).explain("formatted")
+    pushed = [line for line in buf.getvalue().splitlines() if line.startswith("PushedFilters")]
+    assert pushed and "In(passenger_count, [-Infinity,Infinity])" in pushed[0]

@@ -137,3 +137,11 @@ def test_warehouse_refresh_replaces_tables(spark, tables):
     assert (first["dim_date"], first["dim_time"], first["dim_taxi_types"]) == (7670, 24, 2)
     wh_ = warehouse.warehouse_for(spark, tables)
     assert wh_.read("fact_trips").count() == first["fact_trips"]
+
+
+def test_refresh_writes_fact_from_stored_silver_without_shuffle(spark, tables):
+    store = warehouse.warehouse_for(spark, tables)
+    store.write("silver_trips", warehouse.silver_rows(spark, tables))
+    fact = wh.fact_trips(store.read("silver_trips"), wh.dim_date(spark), wh.dim_time(spark), date_rows=7670)
+    plan = _plan(fact.sortWithinPartitions("pickup_date"))
+    assert "ShuffleExchange" not in plan.replace("BroadcastExchange", "")

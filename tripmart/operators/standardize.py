@@ -138,7 +138,8 @@ def may_hold_infinity(raw: DataFrame, path_col: str = SOURCE_FILE,
     cond = tests[0]
     for t in tests[1:]:
         cond = cond | t
-    return F.coalesce(cond, F.lit(False))
+    # Left bare (no null guard) so the scan can take it as a source filter.
+    return cond
 
 
 def kept_rows(flagged: DataFrame) -> DataFrame:
