@@ -17,11 +17,11 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     draw = random.Random(4)
     text = lambda n=60: " ".join(f"w{draw.randint(0, 400)}" for _ in range(n))
     base, item = text(200), text(30)
-    texts = [text() for _ in range(60)] + [f"{text(20)} grumblefink snotwort {text(20)} grumblefink" for _ in range(30)]
+    texts = [text() for _ in range(150)] + [f"{text(20)} grumblefink snotwort {text(20)} grumblefink" for _ in range(100)]
     texts += [base, base.upper(), base + " end", text() + " " + item, "", None]
     rows = [(i, t, "en", "src", len(t or "")) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(i, 1, int(60 <= i < 90)) for i in range(90)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(i, 1, int(i >= 150)) for i in range(250)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
-    assert kept == {*range(60), 90, 94}
+    assert kept == {*range(150), 250, 254}
