@@ -19,13 +19,11 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (str(REPO), os.environ.get("PYTHONPATH")) if p)
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The smallest table set."""
+    from inputs import data_dir
+
     return f"{data_dir()}/sf0.001"
 
 

@@ -64,7 +64,7 @@ def test_heavy_zones_cover_every_one_percent_zone(spark, tables):
 
 
 def test_fare_model_beats_half_the_median_baseline(spark, tables):
-    from conftest import data_dir
+    from inputs import data_dir
 
     folder = f"{data_dir()}/sf0.01"
     silver = warehouse.silver_rows(spark, folder).where("rate_code_id = 1")

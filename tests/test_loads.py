@@ -154,6 +154,25 @@ def test_stream_restart_processes_each_file_once(spark, landing, tmp_path):
     write(landing, "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01-late.parquet", yellow(2))
     run_standardize_stream(spark, landing, out, checkpoint)
     assert read_stream_output(spark, out).count() == 12
+    old = "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01-old.parquet"
+    write(landing, old, yellow(3))
+    os.utime(f"{landing}/{old}", (1.6e9, 1.6e9))  # years before the files already read
+    run_standardize_stream(spark, landing, out, checkpoint)
+    assert read_stream_output(spark, out).count() == 15
+
+
+def test_file_with_a_damaged_page_is_skipped_whole(spark, tmp_path):
+    root, path = str(tmp_path / "damaged_zone"), "landing/taxi_type=yellow/year=2024/month=02/yellow_tripdata_2024-02.parquet"
+    write(root, "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01.parquet", yellow(2))
+    write(root, path, yellow(2))
+    pq.write_table(yellow(2000), f"{root}/{path}", row_group_size=1000)
+    column = pq.ParquetFile(f"{root}/{path}").metadata.row_group(1).column(1)
+    with open(f"{root}/{path}", "r+b") as file:  # corrupted for the test
+        file.seek(column.data_page_offset)
+        file.write(b"\xff" * column.total_compressed_size)
+    files = {f.path: f for f in src.landed_files(spark, root)}
+    assert files[path].error and sum(f.readable for f in files.values()) == 1
+    assert loads.flagged_landing(spark, root).count() == 2
 
 
 def test_nanosecond_timestamps_load(spark, tmp_path):

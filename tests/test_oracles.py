@@ -65,7 +65,7 @@ def test_job_matches_statement(spark, tables, con, name):
 
 @pytest.mark.parametrize("name", ["silver_trips", "repeated_raw_rows", "ingest_manifest", "incremental_ingest"])
 def test_odd_tables_match_statement(spark, name):
-    from conftest import data_dir
+    from inputs import data_dir
 
     odd = f"{data_dir()}/odd"
     job, sql = JOBS[name]

@@ -25,7 +25,8 @@ _NAN_TEXT = r"(?i)^\s*[+-]?nan\s*$"
 _TIMESTAMP_TEXT = (
     r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)?\s*$"
 )
-_OFFSET_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)\s*$"
+# An offset follows a time of day; the day of a bare date is none.
+_OFFSET_SUFFIX = r":\d{2}(\.\d{1,9})?\s*(Z|z|[+-]\d{2}(:?\d{2})?)\s*$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

@@ -1,24 +1,18 @@
-"""Join helpers that broadcast only sides with a proven size bound."""
+"""Broadcast hints for join sides of a known size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest side, in narrow rows, that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 100_000
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows; scans no more than rows + 1."""
-    return df.limit(rows + 1).count() <= rows
+def small_side(df: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it is known to have few rows.
 
-
-def small_side(df: DataFrame, known_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its size is known or checked to be bounded.
-
-    A side larger than ``limit`` is left to the planner, which shuffles both
-    sides (sort-merge join) and lets adaptive execution split skewed keys.
+    Without a known count the planner decides by the size in bytes, and splits skewed
+    keys where it shuffles.
     """
-    bounded = known_rows <= limit if known_rows is not None else has_at_most(df, limit)
-    return F.broadcast(df) if bounded else df
+    return F.broadcast(df) if known_rows is not None and known_rows <= BROADCAST_ROW_LIMIT else df

@@ -106,6 +106,8 @@ def _footer(uri: str) -> dict:
         if len({n.lower() for n in schema.names}) < len(schema.names):
             # Spark resolves Parquet columns ignoring letter case, so it cannot read such a file.
             raise ValueError(f"columns differ only by letter case: {schema.names}")
+        for _ in meta.iter_batches():  # a sound footer doesn't prove that the pages are
+            pass
         return {
             "layout": ",".join(schema.names),
             "n_columns": len(schema.names),
@@ -116,7 +118,10 @@ def _footer(uri: str) -> dict:
 
 
 def read_footers(files: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Read each file's Parquet footer on the executors.
+    """Read each file's Parquet footer on the executors, and prove that all its pages decode.
+
+    A file with a damaged page is unreadable as a whole, so a load skips and reports it
+    instead of losing some of its rows.
 
     ``files`` has ``uri`` and ``path``; the result adds the layout, column
     count, row count and exact schema, or the error for an unreadable file.
@@ -133,7 +138,7 @@ def read_footers(files: DataFrame, parallelism: int | None = None) -> DataFrame:
                     info = _footer(uri)
                 except Exception as exc:
                     info = {"layout": None, "n_columns": None, "row_count": None, "schema_json": None,
-                            "error": f"{type(exc).__name__}: {exc}"[:500]}
+                            "error": f"{type(exc).__name__}: {exc}"}
                 for k in rows:
                     rows[k].append(info[k])
             yield pa.RecordBatch.from_arrays(
@@ -224,8 +229,8 @@ def schema_groups(files: list[LandedFile]) -> dict[str, list[LandedFile]]:
 def read_group(spark: SparkSession, root: str, files: list[LandedFile]) -> DataFrame:
     """Raw rows of files sharing one exact schema, with each row's landing path."""
     schema = schema_from_json(files[0].schema_json)
-    raw = (spark.read.schema(schema).option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
-           .parquet(*[f.uri for f in files]))
+    raw = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+           .option("ignoreCorruptFiles", "false").parquet(*[f.uri for f in files]))
     return raw.select(*[F.col(f"`{n}`") for n in schema.fieldNames()],
                       fp.relative_path(F.col("_metadata.file_path"), root).alias(PATH_COL))
 

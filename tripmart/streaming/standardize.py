@@ -20,12 +20,14 @@ from tripmart.operators import standardize as st
 from tripmart.sources import files as src
 
 BATCH_COLUMN = "batch_id"
+#: A century: files are read however long before the newest one they were written.
+ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landing_file_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = None) -> DataFrame:
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(landing_root).select("path")

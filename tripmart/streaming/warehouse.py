@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.operators import warehouse as wh
+from tripmart.streaming.standardize import ANY_AGE
 
 
 def _run(writer, available_now: bool):
@@ -26,7 +27,8 @@ def _run(writer, available_now: bool):
 
 
 def fact_stream(spark: SparkSession, silver_path: str, files_per_batch: int = 100) -> DataFrame:
-    silver = spark.readStream.schema(schemas.SILVER).option("maxFilesPerTrigger", files_per_batch).parquet(silver_path)
+    silver = spark.readStream.schema(schemas.SILVER).option("maxFilesPerTrigger", files_per_batch)\
+        .option("maxFileAge", ANY_AGE).parquet(silver_path)
     days = wh.calendar_days(schemas.CALENDAR_START, schemas.CALENDAR_END)
     return wh.fact_trips(silver, wh.dim_date(spark), wh.dim_time(spark), date_rows=days)
 
@@ -41,7 +43,8 @@ def run_fact_stream(spark: SparkSession, silver_path: str, fact_path: str, check
 
 def run_metrics_stream(spark: SparkSession, fact_path: str, metrics_path: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int = 100):
-    fact = spark.readStream.schema(schemas.FACT).option("maxFilesPerTrigger", files_per_batch).parquet(fact_path)
+    fact = spark.readStream.schema(schemas.FACT).option("maxFilesPerTrigger", files_per_batch)\
+        .option("maxFileAge", ANY_AGE).parquet(fact_path)
     writer = (wh.trip_metrics(fact).writeStream.format("parquet")
               .option("path", metrics_path).option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
