@@ -43,28 +43,29 @@ def test_tree_fits_its_labelled_pages():
     assert "partners" not in main_text(LABELLED_PAGES[0], main_text_tree())
 
 
-def best_by_hand(codec, text):
+def best_by_hand(pieces, unknown, text):
     """The best score of any segmentation, trying all."""
     best = [0.0] + [-np.inf] * len(text)
     for end in range(1, len(text) + 1):
         for start in range(end):
-            if text[start:end] in codec._automaton:
-                best[end] = max(best[end], best[start] + codec._automaton.get(text[start:end])[2])
+            if text[start:end] in pieces:
+                best[end] = max(best[end], best[start] + pieces[text[start:end]])
         if best[end] == -np.inf:
-            best[end] = best[end - 1] + codec._unknown
+            best[end] = best[end - 1] + unknown
     return best[-1]
 
 
 @needs_model
 def test_segmentation_is_the_best(spark):
     codec, draw = PieceCodec(open(MODEL, "rb").read()), random.Random(1)
-    score = {piece: s for piece, _, s in codec._automaton.values()}
+    score = {piece: s for ending in codec._automaton.endings for piece, _, s in ending}
+    pieces = {codec._raw[i].decode(): s for i, s in score.items()}
     spelled = set(codec._bytes.values())
     for _ in range(200):
-        text = "▁" + "".join(draw.choices("aeinrstlo", k=draw.randint(1, 14)))
-        ids = codec._segment(text)
+        text = " " + "".join(draw.choices("aeinrstlo", k=draw.randint(1, 14)))
+        ids = codec.encode(text[1:]).tolist()
         assert not spelled & set(ids)
-        assert sum(score[i] for i in ids) == pytest.approx(best_by_hand(codec, text))
+        assert sum(score[i] for i in ids) == pytest.approx(best_by_hand(pieces, codec._unknown, text))
 
 
 @needs_model
