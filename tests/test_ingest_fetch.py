@@ -6,14 +6,19 @@ The source files and requests below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import io
 import json
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
 
 from tripmart.operators import ingest as ing
-from tripmart.plans.ingest import run_incremental_ingest
+from tripmart.plans import loads
+from tripmart.plans.ingest import ingest_and_load, run_incremental_ingest
 from tripmart.plans.loads import read_source_month_table
 
 
@@ -67,3 +72,59 @@ def test_fetch_land_and_reload(spark, tmp_path):
     status = {r["month"]: r["status"] for r in again.collect()}
     assert status == {1: "skipped", 2: "skipped", 3: "not_found"}
     assert read_source_month_table(spark, table).count() == 5
+
+
+def test_stopped_run_loads_what_it_landed(spark, tmp_path, monkeypatch):
+    source = tmp_path / "source"
+    source.mkdir()
+    source_file(str(source), "yellow_tripdata_2024-01.parquet", 3)
+    source_file(str(source), "yellow_tripdata_2024-02.parquet", 2)
+    landing, table = str(tmp_path / "zone"), str(tmp_path / "table")
+    wanted = requests(spark, [json.dumps({"taxi_types": ["yellow"], "years": [2024], "months": [1, 2]})])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(loads, "reload_source_years", stop)
+        run_incremental_ingest(spark, wanted, landing, table, str(tmp_path / "state1"), f"file://{source}/")
+
+    def closed(url, timeout):
+        raise AssertionError("nothing is left to fetch")
+
+    for state in ("state2", "state3"):
+        report = run_incremental_ingest(spark, wanted, landing, table, str(tmp_path / state), f"file://{source}/", closed)
+        assert {(r["status"], r["reloaded"]) for r in report.collect()} == {("skipped", state == "state2")}
+        assert read_source_month_table(spark, table).count() == 5
+
+
+def test_downloads_are_spread_over_tasks_and_end_in_time(spark, tmp_path):
+    def task_number(url, timeout):
+        return io.BytesIO(str(TaskContext.get().partitionId()).encode())
+
+    items = spark.createDataFrame([(f"u{i}", f"k/{i}") for i in range(24)], "url string, landing_key string").coalesce(1)
+    assert {r["status"] for r in ing.fetch_to_landing(items, str(tmp_path), task_number).collect()} == {"ok"}
+    assert len({(tmp_path / "k" / str(i)).read_text() for i in range(24)}) > 1
+
+    late = ing.fetch_to_landing(items.limit(1), str(tmp_path / "late"), task_number, timeout=-1).first()
+    assert late["status"] == "error" and "too long" in late["error"]
+    assert not list((tmp_path / "late" / "k").glob("[!.]*"))
+
+
+def test_report_covers_damaged_empty_and_missing_files(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    source_file(str(source), "yellow_tripdata_2024-01.parquet", 3)
+    # Made up: a saved web page and an empty file in place of trip files.
+    (source / "yellow_tripdata_2023-02.parquet").write_text("<html>not here</html>")
+    (source / "yellow_tripdata_2024-02.parquet").write_bytes(b"")
+    wanted = requests(spark, [json.dumps({"taxi_types": ["yellow"], "years": [2023, 2024], "months": [1, 2]})] * 2)
+    args = str(tmp_path / "zone"), str(tmp_path / "table"), str(tmp_path / "state"), f"file://{source}/"
+    for _ in range(2):
+        rows = {(r["year"], r["month"]): r for r in ingest_and_load(spark, wanted, *args).collect()}
+        assert {k: (r["status"], r["size_bytes"], r["table_rows"]) for k, r in rows.items()} == {
+            (2024, 1): ("loaded", os.path.getsize(source / "yellow_tripdata_2024-01.parquet"), 3),
+            (2023, 2): ("unreadable", 21, 0), (2024, 2): ("unreadable", 0, 0), (2023, 1): ("not_found", None, 0)}
+        whole = (source / "yellow_tripdata_2024-01.parquet").read_bytes()
+        assert rows[2024, 1]["sha256"] == hashlib.sha256(whole).hexdigest()
+        assert rows[2024, 2]["sha256"] == hashlib.sha256(b"").hexdigest() and rows[2023, 1]["landing_key"] is None

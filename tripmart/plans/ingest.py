@@ -9,11 +9,15 @@ performs real downloads with :func:`tripmart.operators.ingest.fetch_to_landing`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators import ingest as ing
 from tripmart.operators import listing as lst
+from tripmart.plans import loads
+from tripmart.sources import files as src
 from tripmart.workspace import dataset_root, path_exists, read_table
 
 
@@ -125,53 +129,93 @@ def skip_corrupt_files(spark: SparkSession, folder: str) -> DataFrame:
     return lst.corrupt_files(_listing(spark, folder))
 
 
+MARKS = "run string, taxi_type string, year bigint, loaded boolean"
+
+
+def _unfinished(spark: SparkSession, marks: str) -> DataFrame:
+    """(run, taxi_type, year) of every year that a run began to fetch and that isn't loaded yet."""
+    if not path_exists(spark, marks):
+        return spark.createDataFrame([], MARKS).drop("loaded")
+    return (spark.read.schema(MARKS).parquet(marks).groupBy("run", "taxi_type", "year")
+            .agg(F.bool_or("loaded").alias("loaded")).where(~F.col("loaded")).drop("loaded"))
+
 
 def run_incremental_ingest(spark: SparkSession, requests: DataFrame, landing_root: str, table_path: str,
                            state_root: str, base: str = ing.schemas.DEFAULT_SOURCE_BASE,
                            opener: ing.Opener = ing.http_open, parallelism: int | None = None) -> DataFrame:
     """Land the missing months of every request and reload the years that changed.
 
-    Steps: work items from the requests; items already present in the landing
-    folder are skipped unless forced; each remaining file is fetched once on
-    the executors and landed unchanged under its key; the outcomes are stored
-    once (a retried task must not change them); then every month of each
-    (service, year) that received a file is reloaded into the source-month
-    table. Nothing is reloaded when nothing arrived, and a rerun after a stop
-    only fetches months still missing. Returns one row per request and item.
+    Items already present in the landing folder are skipped unless forced; each
+    remaining file is fetched once on the executors and landed unchanged under its
+    key; then every month of each (service, year) that received a file is reloaded
+    into the source-month table.
+
+    The years to fetch are marked beside the table first, and cleared once they are
+    loaded. A run that finds years marked by a stopped one reloads them too, so
+    months that were landed but not loaded aren't lost, nor fetched again. One run at
+    a time may write to a table. ``state_root`` keeps the run's items, fetch
+    outcomes and report. Returns the report: one row per request and item.
     """
-    from tripmart.plans import loads
-    from tripmart.sources.files import list_landing
+    state, marks = state_root.rstrip("/"), f"{table_path.rstrip('/')}/_to_load"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{state}/{name}")
+        return spark.read.parquet(f"{state}/{name}")
 
-    items = ing.source_locations(ing.manifest(requests), base)
-    listing = list_landing(spark, landing_root).select("path") if path_exists(spark, landing_root) else \
+    listing = src.list_landing(spark, landing_root).select("path") if path_exists(spark, landing_root) else \
         spark.createDataFrame([], "path string")
-    marked = ing.mark_landed(items, listing)
-    todo = marked.where(~F.col("landed") | F.col("force_reprocess"))
-    to_fetch = todo.select("url", "landing_key").distinct().select(
-        F.lit(0).cast("long").alias("request_id"), F.lit(None).cast("string").alias("taxi_type"),
-        F.lit(None).cast("long").alias("year"), F.lit(None).cast("long").alias("month"), "url", "landing_key")
-    fetched_path = f"{state_root.rstrip('/')}/fetch_outcomes"
-    ing.fetch_to_landing(to_fetch, landing_root, opener, parallelism=parallelism).select(
-        "landing_key", "status", "http_status", "bytes", "error").write.mode("overwrite").parquet(fetched_path)
-    fetched = spark.read.parquet(fetched_path)
-    judged = marked.join(fetched, "landing_key", "left").select(
-        *ing.ITEM_KEY,
-        F.when(F.col("landed") & ~F.col("force_reprocess"), F.lit("skipped")).otherwise(F.col("status")).alias(
-            "status"),
-        "landing_key",
-    )
+    # Stored before anything lands, as the listing changes then.
+    items = stored(ing.mark_landed(ing.source_locations(ing.manifest(requests), base), listing), "items")
+    landed_years = src.with_labels(listing).select("taxi_type", "year").distinct()
+    resumed = stored(_unfinished(spark, marks).join(landed_years, ["taxi_type", "year"], "left_semi")
+                     .select("taxi_type", "year").distinct(), "resumed_years")
+
+    todo = items.where(~F.col("landed") | F.col("force_reprocess"))
+    (todo.select(F.lit(uuid.uuid4().hex).alias("run"), "taxi_type", "year", F.lit(False).alias("loaded")).distinct()
+     .write.mode("append").parquet(marks))
+    fetched = stored(ing.fetch_to_landing(todo.select("url", "landing_key").distinct(), landing_root, opener,
+                                          parallelism=parallelism), "fetch_outcomes")
+
+    skipped = F.col("landed") & ~F.col("force_reprocess")
+    judged = items.join(fetched.select("landing_key", "status"), "landing_key", "left").select(
+        *ing.ITEM_KEY, F.when(skipped, F.lit("skipped")).otherwise(F.col("status")).alias("status"), "landing_key")
     pair = Window.partitionBy("request_id", "taxi_type", "year")
-    report = judged.select(
-        *ing.ITEM_KEY, "status",
-        F.when(F.col("status") == "ok", F.col("landing_key")).alias("landing_key"),
-        F.max((F.col("status") == "ok").cast("int")).over(pair).cast("boolean").alias("reloaded"),
-    )
-    report_path = f"{state_root.rstrip('/')}/ingest_report"
-    report.write.mode("overwrite").parquet(report_path)
-    stored = spark.read.parquet(report_path)
-    # One row per changed (service, year): a handful, needed on the driver to plan the reloads.
-    changed = {(r["taxi_type"], int(r["year"])) for r in
-               stored.where("reloaded").select("taxi_type", "year").distinct().collect()}
+    arrived = F.max((F.col("status") == "ok").cast("int")).over(pair).cast("boolean")
+    report = stored(judged.join(resumed.withColumn("resumed", F.lit(True)), ["taxi_type", "year"], "left").select(
+        *ing.ITEM_KEY, "status", F.when(F.col("status") == "ok", F.col("landing_key")).alias("landing_key"),
+        (arrived | F.coalesce("resumed", F.lit(False))).alias("reloaded")), "ingest_report")
+
+    # One row per (service, year): a handful, needed on the driver to plan the reloads.
+    changed = report.where("reloaded").select("taxi_type", "year").union(resumed).distinct().collect()
     if changed:
-        loads.reload_source_years(spark, landing_root, table_path, changed)
-    return stored
+        loads.reload_source_years(spark, landing_root, table_path, {(r["taxi_type"], int(r["year"])) for r in changed})
+    _unfinished(spark, marks).withColumn("loaded", F.lit(True)).write.mode("append").parquet(marks)
+    return report
+
+
+def ingest_and_load(spark: SparkSession, requests: DataFrame, landing_root: str, table_path: str, state_root: str,
+                    base: str = ing.schemas.DEFAULT_SOURCE_BASE) -> DataFrame:
+    """Run all requests, then tell what became of each requested (service, year, month).
+
+    ``status`` is ``loaded``, ``unreadable`` (landed, but not a whole Parquet file, so
+    without rows), ``not_found`` or ``error`` (neither landed). Landed files come with their
+    key, size and SHA-256, and with the rows that the table holds for their month.
+    """
+    report = run_incremental_ingest(spark, requests, landing_root, table_path, state_root, base)
+    month = ["taxi_type", "year", "month"]
+    keys = ing.source_locations(ing.manifest(requests), base).select(*month, "landing_key").distinct()
+    outcomes = report.groupBy(*month).agg(F.bool_or(F.col("status").isin("ok", "skipped")).alias("landed"),
+                                          F.min("status").alias("status"))
+    # Spark lists no empty files: what landed without being listed is empty.
+    files = src.list_landing(spark, landing_root)
+    facts = (src.file_digests(files).join(src.read_footers(files).select("path", F.col("error").isNull().alias("readable")), "path")
+             .withColumnRenamed("path", "landing_key"))
+    rows = loads.read_source_month_table(spark, table_path).groupBy(*month).agg(F.count(F.lit(1)).alias("table_rows"))
+    landed = lambda c: F.when(F.col("landed"), c)
+    return (outcomes.join(keys, month).join(facts, "landing_key", "left").join(rows, month, "left").select(
+        *month,
+        F.when(~F.col("landed"), F.col("status")).when(F.col("readable"), "loaded").otherwise("unreadable").alias("status"),
+        landed(F.col("landing_key")).alias("landing_key"),
+        landed(F.coalesce("size_bytes", F.lit(0))).cast("long").alias("size_bytes"),
+        landed(F.coalesce("sha256", F.sha2(F.lit(""), 256))).alias("sha256"),
+        F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows")))

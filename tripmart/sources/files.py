@@ -17,13 +17,13 @@ Unlabelled and unreadable files are logged and skipped; the rest load.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions import paths as fp
 from tripmart.operators import standardize as st
+from tripmart.workspace import filesystem_of
 
 log = logging.getLogger("tripmart.sources")
 
@@ -57,16 +58,6 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _local_or_fs(uri: str):
-    from pyarrow import fs as pafs
-
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem, path
-
-
 def arrow_type_ddl(t: pa.DataType) -> str:
     """The Spark type that reads a Parquet column of this Arrow type."""
     if pa.types.is_boolean(t):
@@ -98,7 +89,7 @@ def arrow_type_ddl(t: pa.DataType) -> str:
 def _footer(uri: str) -> dict:
     import pyarrow.parquet as pq
 
-    filesystem, path = _local_or_fs(uri)
+    filesystem, path = filesystem_of(uri)
     with filesystem.open_input_file(path) as handle:
         meta = pq.ParquetFile(handle)
         schema = meta.schema_arrow
@@ -151,6 +142,25 @@ def read_footers(files: DataFrame, parallelism: int | None = None) -> DataFrame:
     return cols.mapInArrow(run, FOOTER_SCHEMA)
 
 
+def file_digests(files: DataFrame) -> DataFrame:
+    """``path``, ``size_bytes`` and ``sha256`` (lower-case hex) of every file in ``files`` (uri, path, size_bytes)."""
+    def digest(uri: str) -> str:
+        filesystem, path = filesystem_of(uri)
+        found = hashlib.sha256()
+        with filesystem.open_input_stream(path) as handle:
+            while chunk := handle.read(1 << 20):
+                found.update(chunk)
+        return found.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("size_bytes"), pa.array(map(digest, batch.column("uri").to_pylist()), pa.string())],
+                names=["path", "size_bytes", "sha256"])
+
+    return files.select("uri", "path", "size_bytes").mapInArrow(run, "path string, size_bytes bigint, sha256 string")
+
+
 def with_labels(df: DataFrame, path_col: str = "path") -> DataFrame:
     t, y, m = fp.path_label(F.col(path_col))
     return df.select("*", t.alias("taxi_type"), y.alias("year"), m.alias("month"))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from urllib.parse import unquote, urlparse
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +41,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, by the cluster's default filesystem where it names none."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
+def filesystem_of(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The Arrow filesystem that holds a file or folder, and its path there."""
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
+    return pafs.FileSystem.from_uri(uri)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables, stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
