@@ -6,6 +6,9 @@ partial row per task, and joins only ever see already-reduced inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,3 +155,54 @@ def implausible_trips(fact: DataFrame) -> DataFrame:
         F.count(F.when(F.col("trip_distance") > MAX_MILES, 1)).alias("too_far"),
         F.count(F.when((F.col("total_amount") > MAX_TOTAL) & ~F.isnan("total_amount"), 1)).alias("huge_total"),
     )
+
+
+def latest_trips(labelled_silver: DataFrame) -> DataFrame:
+    """One row per trip key: a row from the latest source month that holds it.
+
+    Repairs a table that repeated loads have filled with copies. ``labelled_silver`` is silver
+    with the ``year`` and ``month`` of each row's file. Copies collapse before the shuffle.
+    """
+    others = [c for c in labelled_silver.columns if c != "trip_id"]
+    latest = F.max_by(F.struct(*others), F.struct("year", "month")).alias("row")
+    return labelled_silver.groupBy("trip_id").agg(latest).select("trip_id", "row.*")
+
+
+#: Columns that should be unique and never null, by table.
+UNIQUE_KEYS = (
+    ("silver_trips", "trip_id"), ("fact_trips", "trip_id"), ("trip_metrics", "trip_id"), ("dim_date", "date_id"),
+    ("dim_time", "time_id"), ("dim_locations", "location_id"), ("dim_payments", "payment_id"),
+)
+#: Columns of the fact table, with the dimension column that should hold their values.
+FACT_REFERENCES = (
+    ("pickup_date_id", "dim_date", "date_id"), ("dropoff_date_id", "dim_date", "date_id"),
+    ("pickup_time_id", "dim_time", "time_id"), ("dropoff_time_id", "dim_time", "time_id"),
+    ("pickup_location_id", "dim_locations", "location_id"), ("dropoff_location_id", "dim_locations", "location_id"),
+    ("payment_id", "dim_payments", "payment_id"), ("rate_code_id", "dim_rate_types", "rate_id"),
+    ("taxi_type_id", "dim_taxi_types", "taxi_type_id"),
+)
+
+
+def warehouse_checks(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Failures of the warehouse's declared keys and references, one row per check, also where nothing fails.
+
+    ``read`` gives a table by its name. ``unique`` counts the values that several rows hold,
+    ``not_null`` the rows without a value, ``relationship`` the fact rows whose value no
+    dimension row has. Rows are counted per value first, so a frequent value costs one row per task.
+    """
+    def counted(table: str, column: str) -> DataFrame:
+        return read(table).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+
+    def checks(values: DataFrame, table: str, column: str, second: str, failing: Column) -> DataFrame:
+        sums = values.agg(F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("not_null"), F.sum(failing).alias(second))
+        kinds = F.array(*(F.struct(F.lit(k).alias("check_type"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                   F.coalesce(k, F.lit(0)).cast("long").alias("failing")) for k in ("not_null", second)))
+        return sums.select(F.inline(kinds))
+
+    parts = [checks(counted(t, c), t, c, "unique", F.when(F.col("value").isNotNull() & (F.col("rows") > 1), 1)) for t, c in UNIQUE_KEYS]
+    for column, dimension, key in FACT_REFERENCES:
+        known = read(dimension).select(F.col(key).cast("string").alias("known")).distinct()
+        values = counted("fact_trips", column).join(known, F.col("value").cast("string") == F.col("known"), "left")
+        parts.append(checks(values, "fact_trips", column, "relationship",
+                            F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("rows"))))
+    return reduce(DataFrame.unionByName, parts)

@@ -209,3 +209,46 @@ def star_trips(fact: DataFrame, dates: DataFrame, times: DataFrame, locations: D
         tf.rate_label(F.col("rate_code_id")).alias("rate_type"),
         "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount",
     )
+
+
+def monthly_zone_service_mix(labelled_silver: DataFrame) -> DataFrame:
+    """Trips, revenue and share of trips per pickup zone, service and source month.
+
+    ``labelled_silver`` is silver with the ``year`` and ``month`` of each row's file.
+    """
+    per_service = labelled_silver.groupBy("pickup_location_id", "taxi_type", "year", "month").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount_total"))
+    # The window runs over the aggregated rows: one per service.
+    zone_month = Window.partitionBy("pickup_location_id", "year", "month")
+    return per_service.withColumn("trip_share", F.col("trips") / F.sum("trips").over(zone_month))
+
+
+def peak_trips_in_progress(silver: DataFrame) -> DataFrame:
+    """The most trips of a service in progress at one moment of each day, and the first such moment.
+
+    Pickups and dropoffs become changes of the count, summed per moment before the
+    shuffle. Each day is counted on its own, from the number of trips that were under way
+    when it began, so no task sees a service's whole history and long trips cost no more
+    than short ones. Days that trips only pass through have their peak at midnight.
+    """
+    change = F.explode(F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")),
+                               F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change"))))
+    moments = (silver.select("taxi_type", change.alias("c")).groupBy("taxi_type", F.col("c.at").alias("at"))
+               .agg(F.sum("c.change").alias("change")).withColumn("day", F.to_date("at")))
+    history = Window.partitionBy("taxi_type").orderBy("day")
+    days = (moments.groupBy("taxi_type", "day").agg(F.sum("change").alias("net"))
+            .select("taxi_type", "day", F.lead("day").over(history).alias("next_day"), F.sum("net").over(history).alias("left_over"),
+                    (F.sum("net").over(history) - F.col("net")).alias("taken_over")))
+
+    # Midnight is a moment of every day, where what was taken over comes in.
+    midnights = days.select("taxi_type", F.col("day").cast("timestamp_ntz").alias("at"), F.col("taken_over").alias("change"), "day")
+    counted = moments.unionByName(midnights).groupBy("taxi_type", "day", "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("taxi_type", "day").orderBy("at"))
+    peaks = (counted.select("taxi_type", "day", F.struct((-running).alias("below"), "at").alias("moment"))
+             .groupBy("taxi_type", "day").agg(F.min("moment").alias("peak"))
+             .select("taxi_type", "day", (-F.col("peak.below")).alias("peak_trips"), F.col("peak.at").alias("peak_at")))
+    between = (days.where((F.col("left_over") > 0) & (F.date_add("day", 1) < F.col("next_day")))
+               .select("taxi_type", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_day", 1))).alias("day"),
+                       F.col("left_over").alias("peak_trips"))
+               .withColumn("peak_at", F.col("day").cast("timestamp_ntz")))
+    return peaks.where("peak_trips > 0").unionByName(between)

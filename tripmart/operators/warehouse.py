@@ -8,6 +8,7 @@ metrics run without a shuffle before their writers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ def valid_trip() -> Column:
 
 def silver_trips(standardized: DataFrame,
                  default_rate: int = schemas.DEFAULT_RATE_CODE,
-                 default_payment: int = schemas.DEFAULT_PAYMENT_TYPE) -> DataFrame:
-    """Valid trips with default codes, whole-minute duration and a surrogate key.
+                 default_payment: int = schemas.DEFAULT_PAYMENT_TYPE,
+                 carried: Sequence[str] = ()) -> DataFrame:
+    """Valid trips with default codes, whole-minute duration and a surrogate key, then the ``carried`` columns.
 
     Repeated trips stay repeated; the key is not unique.
     """
@@ -58,6 +60,7 @@ def silver_trips(standardized: DataFrame,
         F.coalesce("rate_code_id", F.lit(default_rate).cast("long")).alias("rate_code_id"),
         F.coalesce("payment_type", F.lit(default_payment).cast("long")).alias("payment_type"),
         tf.trip_duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("trip_duration_minutes"),
+        *carried,
     )
 
 

@@ -18,6 +18,7 @@ from tripmart.plans.warehouse import (
     silver_rows,
     standardized_rows,
     standardized_with_source,
+    warehouse_for,
     zone_dimension,
 )
 from tripmart.workspace import read_table
@@ -112,3 +113,18 @@ def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def implausible_trips(spark: SparkSession, folder: str) -> DataFrame:
     return q.implausible_trips(fact_rows(spark, folder))
+
+
+def monthly_zone_service_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return r.monthly_zone_service_mix(wh.silver_trips(standardized_rows(spark, folder), carried=("year", "month")))
+
+
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return r.peak_trips_in_progress(silver_rows(spark, folder))
+
+
+def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse, then check its keys and references."""
+    warehouse = warehouse_for(spark, folder)
+    warehouse.refresh(standardized_rows(spark, folder), read_table(spark, folder, "zone_lookup"))
+    return q.warehouse_checks(warehouse.read)
