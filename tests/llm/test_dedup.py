@@ -122,3 +122,16 @@ def test_near_groups(spark):
             texts.append(" ".join(changed))
     found = {r["id"]: r["class_id"] for r in near_groups(corpus(spark, texts)).collect()}
     assert found == groups_by_hand(texts, 5, 0.8)
+
+
+def test_copies_that_are_near_their_original_only(spark):
+    draw = random.Random(5)
+    original = [str(draw.randint(0, 10**6)) for _ in range(400)]
+    texts = []
+    for _ in range(400):
+        copy = list(original)
+        for part in range(8):
+            copy[50 * part + draw.randint(5, 44)] = str(draw.randint(0, 10**6))
+        texts.append(" ".join(copy))
+    texts.insert(200, " ".join(original))
+    assert {r["class_id"] for r in near_groups(corpus(spark, texts)).collect()} == {0}
