@@ -1,7 +1,8 @@
 """From raw documents to training data: five stages, each stored and read again by the next.
 
 Toxic documents go first, then exact copies, then all but one of each group of near copies,
-then documents that hold benchmark passages. The last stage encodes what is left.
+then documents that hold benchmark passages. The last stage encodes what is left. Each stage
+decides on rows, so documents with null or repeated ids are filtered like others.
 """
 
 from __future__ import annotations
@@ -17,31 +18,35 @@ from tripmart.llm.exact_dedup import exact_groups
 from tripmart.llm.jobs import PIECES, TOXIC_SCORE
 from tripmart.llm.near_dedup import near_groups
 from tripmart.llm.sentencepiece_codec import encode_texts
-from tripmart.llm.text import without_ids
+from tripmart.llm.text import ROW_KEY, one_of_each, with_row_keys, without_rows
 from tripmart.llm.toxicity import learn_toxicity, score_toxicity
 from tripmart.workspace import read_table, scratch_root
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose toxicity score is below the limit, learned from all labels."""
-    scored = score_toxicity(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return without_ids(docs, scored.filter(F.col("score") >= TOXIC_SCORE).select("id"), "doc_id")
+    rows = with_row_keys(docs)
+    scored = score_toxicity(rows, learn_toxicity(rows, read_table(spark, sf_dir, "labels")), id_col=ROW_KEY)
+    return without_rows(rows, scored.filter(F.col("score") >= TOXIC_SCORE).select("id"))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the smallest id."""
-    return without_ids(docs, exact_groups(docs).filter("not kept").select("id"), "doc_id")
+    rows = with_row_keys(docs)
+    return one_of_each(rows, exact_groups(rows, id_col=ROW_KEY).select("id", "keep_id"), "doc_id")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    return without_ids(docs, near_groups(docs).filter("id > class_id").select("id"), "doc_id")
+    rows = with_row_keys(docs)
+    return one_of_each(rows, near_groups(rows, id_col=ROW_KEY).select("id", "class_id"), "doc_id")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no passage of a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, found.filter("n_hit > 0").select("id"), "doc_id")
+    rows = with_row_keys(docs)
+    found = find_benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW_KEY)
+    return without_rows(rows, found.filter("n_hit > 0").select("id"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

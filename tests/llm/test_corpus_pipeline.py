@@ -25,3 +25,26 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert kept == {*range(150), 250, 254}
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(100))
+    near, item = text + " end", "a passage of the benchmark"
+    spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        return sorted((str(r["doc_id"]), r["text"]) for r in left.collect())
+
+    rows = lambda *pairs: [(i, t, "en") for i, t in pairs]
+    # Labels of one kind make every text toxic.
+    assert kept(corpus_pipeline.without_toxic, rows((1, "a"), (2, "b"), (None, "c"))) == []
+    copies = rows((None, text), (7, text), (7, text), (7, "other"), (8, text), (None, "null only"), (None, "null only"))
+    assert kept(corpus_pipeline.without_exact_copies, copies) == [("7", "other"), ("7", text), ("None", "null only")]
+    copies = rows((None, near), (7, text), (7, text), (7, "other"), (8, near))
+    assert kept(corpus_pipeline.without_near_copies, copies) == [("7", "other"), ("7", text)]
+    leaks = rows((None, item), (3, item), (3, "clean"), (None, "clean"))
+    assert kept(corpus_pipeline.without_benchmark_passages, leaks) == [("3", "clean"), ("None", "clean")]

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.workspace import scratch_root
+
+#: The column that tells rows apart whose ids are null or repeated.
+ROW_KEY = "_row_key"
+
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character unchanged."""
@@ -38,7 +44,25 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
             yield batch.slice(start, rows)
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id is not in the one column of ``dropped``; rows with a null id stay."""
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own each, stored in the checkpoint folder so that the keys stay the same."""
+    path = f"{scratch_root(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not in the one column of ``dropped``, without their keys."""
     gone = dropped.toDF("_gone").hint("shuffle_hash")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    return rows.join(gone, rows[ROW_KEY] == gone["_gone"], "left_anti").drop(ROW_KEY)
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, id_col: str) -> DataFrame:
+    """The row with the smallest id of each group, without its key; a null id stays only where the group has no other.
+
+    ``groups`` has two columns: the key of every row, and what the rows of its group share.
+    """
+    named = groups.toDF("_key", "_group").join(rows.select(ROW_KEY, F.col(id_col).alias("_id")), F.col("_key") == F.col(ROW_KEY))
+    first = (named.groupBy("_group").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_first"))
+             .select(F.col("_first._key").alias("_kept")).hint("shuffle_hash"))
+    return rows.join(first, rows[ROW_KEY] == first["_kept"], "left_semi").drop(ROW_KEY)
