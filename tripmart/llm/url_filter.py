@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 NGRAM = 4
 FEATURES = 1 << 12
-#: The classifier is fitted on at most so many labelled addresses.
+#: The classifier is fitted on at most so many different addresses of either verdict.
 TRAINING_ROWS = 20_000
 
 
@@ -65,8 +65,9 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule], id_
     """Whether each page's address is allowed.
 
     A rule decides where one fits. Other addresses are judged by logistic regression on
-    hashed character n-grams of host and path, fitted on at most ``training_rows`` rows of
-    ``labelled`` (``url`` and ``verdict``), chosen by a hash of the address. Returns ``id``,
+    hashed character n-grams of host and path, fitted on at most ``training_rows`` different
+    addresses of either verdict in ``labelled`` (``url`` and ``verdict``), chosen by a hash of the
+    address and weighted so that both verdicts count as often as in all of them. Returns ``id``,
     ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and ``block_score``.
 
     Null addresses and such without :// have an empty host and path, and are judged by the
@@ -76,14 +77,17 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule], id_
     rows = parts(pages.select(pages[id_col].alias("id"), pages[url_col].alias("url")), F.col("url"))
     rows = rows.withColumns({"listed": matching_rule(rules, F.col("host"), F.col("path")),
                              "grams": _ngrams(F.col("host"), F.col("path"))})
-    known = (parts(labelled.select("url", "verdict").filter(F.col("verdict").isin("allow", "block")), F.col("url"))
-             .orderBy(F.xxhash64("url"), "url").limit(training_rows)
-             .select(_ngrams(F.col("host"), F.col("path")).alias("grams"),
-                     (F.col("verdict") == "block").cast("double").alias("blocked")))
-    if known.select("blocked").distinct().count() == 2:
+    known = labelled.select("url", "verdict").filter(F.col("verdict").isin("allow", "block")).distinct()
+    totals = {r["verdict"]: r["count"] for r in known.groupBy("verdict").count().collect()}
+    if len(totals) == 2:
+        allowed, blocked = (
+            known.filter(F.col("verdict") == verdict).orderBy(F.xxhash64("url"), "url").limit(training_rows)
+            .withColumn("weight", F.lit(max(1.0, totals[verdict] / training_rows))) for verdict in ("allow", "block"))
+        chosen = parts(allowed.union(blocked), F.col("url")).select(
+            _ngrams(F.col("host"), F.col("path")).alias("grams"), (F.col("verdict") == "block").cast("double").alias("blocked"), "weight")
         judge = Pipeline(stages=[
             HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-            LogisticRegression(labelCol="blocked", regParam=0.001, maxIter=30, probabilityCol="odds")]).fit(known)
+            LogisticRegression(labelCol="blocked", weightCol="weight", regParam=0.001, maxIter=30, probabilityCol="odds")]).fit(chosen)
         rows = judge.transform(rows).withColumn("block_score", vector_to_array("odds")[1])
     else:
         rows = rows.withColumn("block_score", F.lit(1.0 if default == "block" else 0.0))
