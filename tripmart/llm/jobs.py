@@ -23,6 +23,7 @@ from tripmart.llm.sentencepiece_codec import decode_pieces, encode_texts
 from tripmart.llm.substring_dedup import drop_repeated_passages
 from tripmart.llm.toxicity import learn_toxicity, score_toxicity
 from tripmart.llm.url_filter import Rule, judge_urls, label_by_rules
+from tripmart.llm.warc_archive import read_captures, write_archive
 from tripmart.workspace import read_table, scratch_root
 
 PIECES = "piece_bpe_32k.model"
@@ -108,3 +109,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed; what the rules decide teaches the judge for the rest."""
     pages = read_table(spark, folder, "pages")
     return judge_urls(pages, label_by_rules(pages, URL_RULES), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What an archive of all pages gives back: each payload's size and digest, and which record it is kept with."""
+    archive = f"{scratch_root(spark)}/archive-{uuid.uuid4().hex}"
+    pages = read_table(spark, folder, "pages")
+    write_archive(pages, archive)
+    return read_captures(spark, archive).select(
+        F.col("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type",
+        F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"))
