@@ -35,16 +35,26 @@ def test_null_and_repeated_ids(spark, tmp_path):
 
     def kept(stage, rows):
         docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-        left = stage(spark, docs, str(tmp_path))
-        assert left.columns == docs.columns
-        return sorted((str(r["doc_id"]), r["text"]) for r in left.collect())
+        docs.write.mode("overwrite").parquet(f"{tmp_path}/stage")
+        # Rows are told apart the same way in memory and in files.
+        found = [stage(spark, d, str(tmp_path)) for d in (docs, spark.read.parquet(f"{tmp_path}/stage"))]
+        assert all(left.columns == docs.columns for left in found)
+        first, second = (sorted((str(r["doc_id"]), r["text"]) for r in left.collect()) for left in found)
+        assert first == second
+        return first
 
     rows = lambda *pairs: [(i, t, "en") for i, t in pairs]
-    # Labels of one kind make every text toxic.
-    assert kept(corpus_pipeline.without_toxic, rows((1, "a"), (2, "b"), (None, "c"))) == []
+    # Labels of one kind teach nothing.
+    assert kept(corpus_pipeline.without_toxic, rows((1, "a"), (2, "b"), (None, "c"))) == [("1", "a"), ("2", "b"), ("None", "c")]
     copies = rows((None, text), (7, text), (7, text), (7, "other"), (8, text), (None, "null only"), (None, "null only"))
     assert kept(corpus_pipeline.without_exact_copies, copies) == [("7", "other"), ("7", text), ("None", "null only")]
     copies = rows((None, near), (7, text), (7, text), (7, "other"), (8, near))
     assert kept(corpus_pipeline.without_near_copies, copies) == [("7", "other"), ("7", text)]
     leaks = rows((None, item), (3, item), (3, "clean"), (None, "clean"))
     assert kept(corpus_pipeline.without_benchmark_passages, leaks) == [("3", "clean"), ("None", "clean")]
+
+
+def test_missing_tokenizer_stops_before_the_first_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(KeyError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(tmp_path))

@@ -135,3 +135,13 @@ def test_copies_that_are_near_their_original_only(spark):
         texts.append(" ".join(copy))
     texts.insert(200, " ".join(original))
     assert {r["class_id"] for r in near_groups(corpus(spark, texts)).collect()} == {0}
+
+
+def test_near_groups_of_repeated_ids(spark):
+    draw = random.Random(8)
+    long = lambda: " ".join(str(draw.randint(0, 10**6)) for _ in range(200))
+    a, b = long(), long()
+    docs = spark.createDataFrame([(7, a), (7, b), (8, a + " end"), (9, b + " end"), (10, long()), (11, a), (None, a)], "doc_id long, text string")
+    rows = Counter((r["id"], r["class_id"]) for r in near_groups(docs).collect())
+    # Both texts of document 7 link it, so 8 and 9 meet in its group.
+    assert rows == {(7, 7): 2, (8, 7): 1, (9, 7): 1, (10, 10): 1, (11, 7): 1, (None, 7): 1}

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +46,17 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own each, stored in the checkpoint folder so that the keys stay the same."""
-    path = f"{scratch_root(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """The rows with a key of their own each, which stays the same when a task runs again.
+
+    Rows read from Parquet files are told apart by their file and their place in it. Others are stored with a
+    number in the checkpoint folder.
+    """
+    try:
+        return docs.select("*", F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index").alias(ROW_KEY))
+    except AnalysisException:
+        path = f"{scratch_root(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
+        docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+        return docs.sparkSession.read.parquet(path)
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
