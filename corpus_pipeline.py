@@ -24,9 +24,15 @@ from tripmart.workspace import read_table, scratch_root
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose toxicity score is below the limit, learned from all labels."""
+    """The documents whose toxicity score is below the limit, learned from all labels.
+
+    Where no label is toxic, or all are, there is nothing to learn, and all documents stay.
+    """
+    labels = read_table(spark, sf_dir, "labels")
+    if labels.agg(F.count_distinct("toxic")).first()[0] < 2:
+        return docs
     rows = with_row_keys(docs)
-    scored = score_toxicity(rows, learn_toxicity(rows, read_table(spark, sf_dir, "labels")), id_col=ROW_KEY)
+    scored = score_toxicity(rows, learn_toxicity(rows, labels), id_col=ROW_KEY)
     return without_rows(rows, scored.filter(F.col("score") >= TOXIC_SCORE).select("id"))
 
 
@@ -49,9 +55,14 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
     return without_rows(rows, found.filter("n_hit > 0").select("id"))
 
 
+def pieces_file() -> str:
+    """The SentencePiece model, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document: ``doc_id``, ``pieces`` and ``n_pieces``."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECES)).withColumnRenamed("id", "doc_id")
+    return encode_texts(docs, pieces_file()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
@@ -65,6 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; what each keeps is stored in the checkpoint folder."""
+    pieces_file()  # the last stage needs it; without it, none should start
     folder = f"{scratch_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
