@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
 from tripmart.operators import standardize as st
@@ -76,22 +75,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.written: dict[str, int] = {}
+        self.stored: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, aligned: bool = False) -> None:
-        """Replace one table; its row count is observed while it is written.
+        """Replace one table.
 
         ``aligned``: the rows come from a table already partitioned by day, so a
         day-partitioned table is written without a shuffle.
         """
-        path = self.path(name)
-        seen = Observation(name)
-        df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        self._write(name, df, path, aligned)
-        self.written[name] = int(seen.get["rows"])
+        self._write(name, df, self.path(name), aligned)
+        self.stored.pop(name, None)
 
     def _write(self, name: str, df: DataFrame, path: str, aligned: bool = False) -> None:
         if name == "silver_trips":
@@ -109,10 +105,11 @@ class Warehouse:
             sink.replace_table(df, path)
 
     def read(self, name: str) -> DataFrame:
-        schema = self.LAYOUT[name]
-        if name == "silver_trips":
-            return sink.read_daily(self.spark, self.path(name), schema)
-        return sink.read_with_schema(self.spark, self.path(name), schema)
+        """The table as this object last wrote it; its files are listed once."""
+        if name not in self.stored:
+            read = sink.read_daily if name == "silver_trips" else sink.read_with_schema
+            self.stored[name] = read(self.spark, self.path(name), self.LAYOUT[name])
+        return self.stored[name]
 
     def replace(self, name: str, df: DataFrame, aligned: bool = False) -> DataFrame:
         self.write(name, df, aligned)
@@ -141,9 +138,8 @@ class Warehouse:
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
-        """Rows of each table as written by this run (stored tables are counted when not rewritten)."""
-        counts = [(name, self.written[name] if name in self.written else self.spark.read.parquet(self.path(name)).count())
-                  for name in schemas.WAREHOUSE_TABLES]
+        """Rows of each stored table."""
+        counts = [(name, self.read(name).count()) for name in schemas.WAREHOUSE_TABLES]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

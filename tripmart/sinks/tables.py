@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DAY_COLUMN = "pickup_day"
+#: An overwrite replaces the whole table, whatever the session says about partitions.
+WHOLE = ("partitionOverwriteMode", "static")
 
 
 def _layout(df: DataFrame, part_col: str, sort_cols: Sequence[str]) -> DataFrame:
@@ -33,7 +35,7 @@ def write_daily(df: DataFrame, path: str, mode: str, ts_col: str = "pickup_datet
                 sort_cols: Sequence[str] = ("taxi_type", "year", "month", "pickup_datetime")) -> None:
     """Write partitioned by the day of ``ts_col``; a null timestamp lands in the null-day folder."""
     dated = df.withColumn(DAY_COLUMN, F.to_date(F.col(ts_col)))
-    (_layout(dated, DAY_COLUMN, sort_cols).write.mode(mode).partitionBy(DAY_COLUMN).parquet(path))
+    (_layout(dated, DAY_COLUMN, sort_cols).write.mode(mode).option(*WHOLE).partitionBy(DAY_COLUMN).parquet(path))
 
 
 def read_daily(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -41,6 +43,13 @@ def read_daily(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
 
 
+def read_loads(spark: SparkSession, path: str, loads: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Rows of a table's ``load=`` folders, partitioned by day or not."""
+    full = T.StructType([*schema.fields, T.StructField(DAY_COLUMN, T.DateType()), T.StructField("load", T.StringType())])
+    return (spark.read.schema(full).option("basePath", path).parquet(*(f"{path}/load={name}" for name in loads))
+            .select(*schema.fieldNames(), "load"))
+
+
 def write_partitioned(df: DataFrame, path: str, part_col: str, sort_cols: Sequence[str] = (),
                       mode: str = "overwrite", aligned: bool = False) -> None:
     """Write partitioned by ``part_col``.
@@ -50,7 +59,7 @@ def write_partitioned(df: DataFrame, path: str, part_col: str, sort_cols: Sequen
     the rows are only sorted locally, with no shuffle.
     """
     laid_out = df.sortWithinPartitions(part_col, *sort_cols) if aligned else _layout(df, part_col, sort_cols)
-    laid_out.write.mode(mode).partitionBy(part_col).parquet(path)
+    laid_out.write.mode(mode).option(*WHOLE).partitionBy(part_col).parquet(path)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -84,7 +93,7 @@ def replace_source_years(df: DataFrame, path: str, pairs: Iterable[tuple[str, in
     for taxi_type, year in pairs:
         part = df.where((F.col("taxi_type") == taxi_type) & (F.col("year") == year)).drop("taxi_type", "year")
         (_layout(part, "month", sort_cols)
-         .write.mode("overwrite").partitionBy("month").parquet(pair_path(path, taxi_type, year)))
+         .write.mode("overwrite").option(*WHOLE).partitionBy("month").parquet(pair_path(path, taxi_type, year)))
 
 
 def read_source_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

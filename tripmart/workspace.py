@@ -41,6 +41,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds, in order; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return sorted(status.getPath().getName() for status in listed)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, by the cluster's default filesystem where it names none."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
