@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import math
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +131,19 @@ def test_double_text(spark, value, text):
     assert one_col(spark, [value], "double").select(trips.double_text(F.col("v"))).first()[0] == text
 
 
+def test_double_text_of_any_size(spark):
+    """Shortest digits that read back as the same number, without an exponent, from tiny to 1e25."""
+    draw = random.Random(2)
+    values = [draw.choice([-1, 1]) * draw.random() * 10.0 ** draw.randint(-12, 25) for _ in range(3000)]
+    values += [2.3235174907713238e17, 6.56e22, 1e7, 12345678.5, 1e-3, 9.99e-4, 2e23, 1.5e300]
+    rows = one_col(spark, values, "double").select("v", trips.double_text(F.col("v"))).collect()
+    shortest = lambda v: format(Decimal(repr(v)).normalize(), "f")
+    assert all(float(text) == v and "E" not in text for v, text in rows)
+    assert [(v, text) for v, text in rows if text != shortest(v) and abs(v) < 1e17] == []
+    assert all(len(text) == len(shortest(v)) and text.rstrip("0")[:-1] == shortest(v).rstrip("0")[:-1] for v, text in rows)
+
+
+
 def test_timestamp_key_text(spark):
     base = dt.datetime(2024, 1, 1, 0, 0, 50)
     values = [base, base.replace(microsecond=120000), base.replace(microsecond=123456), base.replace(microsecond=5)]

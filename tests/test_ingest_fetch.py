@@ -128,3 +128,12 @@ def test_report_covers_damaged_empty_and_missing_files(spark, tmp_path):
         whole = (source / "yellow_tripdata_2024-01.parquet").read_bytes()
         assert rows[2024, 1]["sha256"] == hashlib.sha256(whole).hexdigest()
         assert rows[2024, 2]["sha256"] == hashlib.sha256(b"").hexdigest() and rows[2023, 1]["landing_key"] is None
+
+
+def test_report_when_nothing_was_found(spark, tmp_path):
+    wanted = requests(spark, [json.dumps({"years": [2024], "months": [1], "taxi_types": ["yellow"]})])
+    os.makedirs(f"{tmp_path}/source")
+    args = f"{tmp_path}/zone", f"{tmp_path}/table", f"{tmp_path}/state", f"file://{tmp_path}/source/"
+    rows = ingest_and_load(spark, wanted, *args).collect()
+    assert [(r["year"], r["month"], r["status"], r["landing_key"], r["size_bytes"], r["table_rows"]) for r in rows] == [
+        (2024, 1, "not_found", None, None, 0)]

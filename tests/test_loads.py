@@ -128,7 +128,11 @@ def test_reload_replaces_months_without_duplicates(spark, landing, tmp_path):
 
 def test_resumed_load_equals_one_load(spark, landing, tmp_path):
     table = str(tmp_path / "resumable")
-    assert loads.load_resumable(spark, landing, table, max_units=1) == 1
+    def stop(*month):
+        raise InterruptedError(month)
+
+    with pytest.raises(InterruptedError):
+        loads.load_resumable(spark, landing, table, stop)
     assert loads.load_resumable(spark, landing, table) == 3
     assert loads.load_resumable(spark, landing, table) == 0
     got = normalized(loads.read_source_month_table(spark, table).collect())
@@ -175,6 +179,43 @@ def test_file_with_a_damaged_page_is_skipped_whole(spark, tmp_path):
     assert loads.flagged_landing(spark, root).count() == 2
 
 
+def damage(path, row_group, column):
+    """Overwrite the pages of one column in one row group, for the test."""
+    found = pq.ParquetFile(path).metadata.row_group(row_group).column(column)
+    times = os.stat(path).st_atime_ns, os.stat(path).st_mtime_ns
+    with open(path, "r+b") as file:
+        file.seek(found.dictionary_page_offset or found.data_page_offset)
+        file.write(b"\xff" * found.total_compressed_size)
+    os.utime(path, ns=times)
+
+
+def test_each_file_is_decoded_once(spark, landing):
+    path = "landing/taxi_type=yellow/year=2024/month=01/yellow_tripdata_2024-01.parquet"
+    assert {f.path: f for f in src.landed_files(spark, landing)}[path].readable
+    # The same size and time: the file isn't looked at again, so its damage goes unseen.
+    damage(f"{landing}/{path}", 0, 1)
+    write(landing, "landing/taxi_type=yellow/year=2024/month=05/yellow_tripdata_2024-05.parquet", yellow(1))
+    files = {f.path: f for f in src.landed_files(spark, landing)}
+    assert files[path].readable and len(files) == 7
+    assert spark.read.parquet(f"{landing}/_checked_files").count() == 7
+    os.utime(f"{landing}/{path}")
+    assert not {f.path: f for f in src.landed_files(spark, landing)}[path].readable
+
+
+def test_damaged_files_tell_what_could_be_rescued(spark, tmp_path):
+    os.makedirs(f"{tmp_path}/files")
+    sound, hurt, cut = (f"{tmp_path}/files/{n}.parquet" for n in ("sound", "hurt", "cut"))
+    for path in (sound, hurt, cut):
+        pq.write_table(yellow(2500), path, row_group_size=1000)
+    damage(hurt, 0, 10), damage(hurt, 0, 1), damage(hurt, 2, 1)
+    payloads = [(n, open(p, "rb").read()) for n, p in (("sound", sound), ("hurt", hurt), ("empty", os.devnull))]
+    payloads.append(("cut", open(cut, "rb").read()[:-20]))
+    spark.createDataFrame(payloads, "path string, content binary").write.parquet(f"{tmp_path}/landed_payloads.parquet")
+    rows = {r["path"]: tuple(r)[1:] for r in loads.damaged_file_report(spark, str(tmp_path)).collect()}
+    assert rows == {"hurt": ("pages", 2500, 1000, ["tpep_pickup_datetime", "extra"]), "cut": ("file", None, None, None),
+                    "empty": ("file", None, None, None)}
+
+
 def test_nanosecond_timestamps_load(spark, tmp_path):
     root = str(tmp_path / "ns_zone")
     table = yellow(2)

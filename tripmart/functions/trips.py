@@ -15,33 +15,41 @@ def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
     return F.timestamp_diff("MINUTE", pickup, dropoff).cast("double")
 
 
-def _plain_from_exponent(x: Column, printed: Column) -> Column:
-    """Plain decimal text of a double that prints in exponent form (below 1e-3 or from 1e7 up).
+def shortest_exponent(x: Column, printed: Column) -> Column:
+    """``printed``, with no more digits than needed if it has an exponent.
 
-    The double converts to a decimal through its shortest text, so padding the
-    digits out with a wide enough scale and trimming the zeros gives the same
-    digits in plain form.
+    Java may print some more, so 15 to 17 are taken where they read back as the same number. From 1e17 up, two equally
+    short texts may do that; then the other one than the nearest may be taken.
     """
-    small = x.try_cast("decimal(38,37)").cast("string")
-    large = x.try_cast("decimal(38,18)").cast("string")
-    wide = F.when(F.abs(x) < 1, small).otherwise(large)
-    exact = F.regexp_replace(wide, r"\.?0+$|(\.\d*?[1-9])0+$", "$1")
-    return F.coalesce(exact, printed)
+    cut = lambda digits: F.concat(F.regexp_extract(printed, rf"^-?\d\.\d{{1,{digits - 1}}}", 0), F.lit("E"), F.substring_index(printed, "E", -1))
+    fewer = [f for digits in (15, 16, 17) for f in (F.format_string(f"%.{digits - 1}E", x), cut(digits))]
+    return F.when(printed.contains("E"), F.coalesce(*(F.when(f.cast("double") == x, f) for f in fewer), printed)).otherwise(printed)
+
+
+def _plain_from_exponent(printed: Column) -> Column:
+    """The digits of a number such as ``-1.25E-7`` in plain form, with its decimal point moved by the exponent."""
+    power = F.substring_index(printed, "E", -1).cast("int")
+    digits = F.rtrim(F.regexp_replace(F.substring_index(printed, "E", 1), "[-.]", ""), F.lit("0"))
+    whole = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1),
+                     F.when(F.length(digits) > power + 1, F.concat(F.lit("."), F.substring(digits, power + 2, F.length(digits)))).otherwise(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.concat(F.when(printed.startswith("-"), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
 
 
 def double_text(x: Column, printed: Column | None = None) -> Column:
     """Shortest decimal text of a double, never in exponent form: 12, 12.5, 0.00001.
 
     Infinities and NaN read ``inf``, ``-inf`` and ``nan``. ``printed`` may pass
-    ``x`` already cast to string, so the cast is done once. Values printed in
+    ``x`` cast to string, by :func:`shortest_exponent`, so that is done once. Values printed in
     plain form only lose a trailing ``.0``; the rare exponent form is expanded.
     """
-    s = x.cast("string") if printed is None else printed
+    s = shortest_exponent(x, x.cast("string")) if printed is None else printed
     return (
         F.when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(s.contains("E"), _plain_from_exponent(x, s))
+        .when(s.contains("E"), _plain_from_exponent(s))
         .when(s.endswith(".0"), F.substring(s, F.lit(1), F.length(s) - 2))
         .otherwise(s)
     )
@@ -100,6 +108,9 @@ def with_trip_id(df: DataFrame, name: str = "trip_id") -> DataFrame:
     """Add the surrogate trip key, printing each timestamp and amount once per row."""
     printed = {f: f"__{f}_text" for f in PRINTED_KEY_FIELDS}
     staged = df.select("*", *[F.col(f).cast("string").alias(alias) for f, alias in printed.items()])
+    # A step of its own, as the text is used many times: the generated code stays small.
+    amount = printed["total_amount"]
+    staged = staged.withColumn(amount, shortest_exponent(F.col("total_amount"), F.col(amount)))
     return staged.withColumn(name, surrogate_key(TRIP_KEY_FIELDS, printed=printed)).drop(*printed.values())
 
 

@@ -207,10 +207,15 @@ def ingest_and_load(spark: SparkSession, requests: DataFrame, landing_root: str,
     outcomes = report.groupBy(*month).agg(F.bool_or(F.col("status").isin("ok", "skipped")).alias("landed"),
                                           F.min("status").alias("status"))
     # Spark lists no empty files: what landed without being listed is empty.
-    files = src.list_landing(spark, landing_root)
-    facts = (src.file_digests(files).join(src.read_footers(files).select("path", F.col("error").isNull().alias("readable")), "path")
-             .withColumnRenamed("path", "landing_key"))
-    rows = loads.read_source_month_table(spark, table_path).groupBy(*month).agg(F.count(F.lit(1)).alias("table_rows"))
+    if path_exists(spark, landing_root):
+        checked = src.checked_files(spark, landing_root).select("path", F.col("error").isNull().alias("readable"))
+        facts = src.file_digests(src.list_landing(spark, landing_root)).join(checked, "path").withColumnRenamed("path", "landing_key")
+    else:  # nothing ever arrived
+        facts = spark.createDataFrame([], "landing_key string, size_bytes bigint, sha256 string, readable boolean")
+    if loads.has_source_months(spark, table_path):
+        rows = loads.read_source_month_table(spark, table_path).groupBy(*month).agg(F.count(F.lit(1)).alias("table_rows"))
+    else:
+        rows = spark.createDataFrame([], "taxi_type string, year bigint, month bigint, table_rows bigint")
     landed = lambda c: F.when(F.col("landed"), c)
     return (outcomes.join(keys, month).join(facts, "landing_key", "left").join(rows, month, "left").select(
         *month,

@@ -5,10 +5,10 @@ file, double or text in another), so no single read schema fits them all and
 schema merging fails on the type conflicts. The reader therefore:
 
 1. lists the files with Spark's parallel file listing (no file content read);
-2. reads every file's Parquet footer on the executors, giving its exact
-   schema, row count, or the error that makes it unreadable;
-3. brings only that per-file metadata to the driver, where Spark's file
-   reader needs the paths anyway, and groups the files by exact schema;
+2. examines every new file on the executors, giving its exact schema, row
+   count, or the error that makes it unreadable, and keeps that for later loads;
+3. brings the paths to the driver, where Spark's file reader needs them anyway,
+   with a short id of each file's schema, and groups the files by it;
 4. scans each group natively under its own schema (vectorized reader,
    column pruning) and conforms it; the groups are then unioned.
 
@@ -21,24 +21,25 @@ import hashlib
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions import paths as fp
 from tripmart.operators import standardize as st
-from tripmart.workspace import filesystem_of
+from tripmart.workspace import filesystem_of, path_exists
 
 log = logging.getLogger("tripmart.sources")
 
 PATH_COL = "_landing_path"
-FOOTER_SCHEMA = ("uri string, path string, layout string, n_columns bigint, row_count bigint, "
-                 "schema_json string, error string")
 
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -86,60 +87,108 @@ def arrow_type_ddl(t: pa.DataType) -> str:
     return "string"
 
 
-def _footer(uri: str) -> dict:
-    import pyarrow.parquet as pq
+def _damaged_columns(file: pq.ParquetFile, row_group: int) -> list[str]:
+    """The columns of a row group that don't decode; none in a sound one."""
+    def decodes(columns: list[str] | None) -> bool:
+        try:
+            for _ in file.iter_batches(row_groups=[row_group], columns=columns):
+                pass
+            return True
+        except Exception:  # Arrow has many errors for damaged pages
+            return False
 
-    filesystem, path = filesystem_of(uri)
-    with filesystem.open_input_file(path) as handle:
-        meta = pq.ParquetFile(handle)
-        schema = meta.schema_arrow
-        fields = [(f.name, arrow_type_ddl(f.type)) for f in schema]
-        if len({n.lower() for n in schema.names}) < len(schema.names):
-            # Spark resolves Parquet columns ignoring letter case, so it cannot read such a file.
-            raise ValueError(f"columns differ only by letter case: {schema.names}")
-        for _ in meta.iter_batches():  # a sound footer doesn't prove that the pages are
-            pass
-        return {
-            "layout": ",".join(schema.names),
-            "n_columns": len(schema.names),
-            "row_count": meta.metadata.num_rows,
-            "schema_json": json.dumps(fields),
-            "error": None,
-        }
-
-
-def read_footers(files: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Read each file's Parquet footer on the executors, and prove that all its pages decode.
-
-    A file with a damaged page is unreadable as a whole, so a load skips and reports it
-    instead of losing some of its rows.
-
-    ``files`` has ``uri`` and ``path``; the result adds the layout, column
-    count, row count and exact schema, or the error for an unreadable file.
+    if decodes(None):
+        return []
+    names = file.schema_arrow.names
+    return [n for n in names if not decodes([n])] or names
+
+
+def examine_file(source: Any) -> dict:
+    """What is in a Parquet file, and what of it doesn't decode; ``source`` is anything that Arrow can open.
+
+    A sound footer doesn't prove that the pages are, so every page is decoded.
+    """
+    facts = dict.fromkeys(FACTS)
+    try:
+        file = pq.ParquetFile(source)
+        schema = file.schema_arrow
+    except Exception as exc:  # a cut file, another kind of file, an unreadable footer
+        return facts | {"error": f"{type(exc).__name__}: {exc}", "damage": "file"}
+    fields = json.dumps([(f.name, arrow_type_ddl(f.type)) for f in schema])
+    facts |= {"layout": ",".join(schema.names), "n_columns": len(schema.names), "row_count": file.metadata.num_rows,
+              "schema_json": fields, "schema_id": hashlib.md5(fields.encode()).hexdigest()}
+    damaged = [_damaged_columns(file, i) for i in range(file.metadata.num_row_groups)]
+    if any(damaged):
+        lost = {c for columns in damaged for c in columns}
+        return facts | {"error": f"columns that don't decode: {sorted(lost)}", "damage": "pages",
+                        "sound_rows": sum(file.metadata.row_group(i).num_rows for i, columns in enumerate(damaged) if not columns),
+                        "damaged_columns": [n for n in schema.names if n in lost]}
+    if len({n.lower() for n in schema.names}) < len(schema.names):
+        # Spark resolves Parquet columns ignoring letter case, so it cannot read such a file.
+        return facts | {"error": f"columns differ only by letter case: {schema.names}"}
+    return facts
+
+
+FACTS = {"layout": pa.string(), "n_columns": pa.int64(), "row_count": pa.int64(), "schema_json": pa.string(), "schema_id": pa.string(),
+         "error": pa.string(), "damage": pa.string(), "sound_rows": pa.int64(), "damaged_columns": pa.list_(pa.string())}
+FACTS_DDL = ("layout string, n_columns bigint, row_count bigint, schema_json string, schema_id string, error string, "
+             "damage string, sound_rows bigint, damaged_columns array<string>")
+
+
+def with_facts(files: DataFrame, column: str, opened: Callable[[Any], AbstractContextManager], kept: list[str]) -> DataFrame:
+    """Examine each file on the executors: the ``kept`` columns, then what :func:`examine_file` finds.
+
+    ``opened`` opens the value of ``column``. Files are dealt over many tasks, as each is decoded in full.
     """
-    cols = files.select("uri", "path")
-    if parallelism:
-        cols = cols.repartition(parallelism)
+    dealt = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {k: [] for k in ("layout", "n_columns", "row_count", "schema_json", "error")}
-            for uri in batch.column("uri").to_pylist():
+            facts = []
+            for value in batch.column(column):
                 try:
-                    info = _footer(uri)
-                except Exception as exc:
-                    info = {"layout": None, "n_columns": None, "row_count": None, "schema_json": None,
-                            "error": f"{type(exc).__name__}: {exc}"}
-                for k in rows:
-                    rows[k].append(info[k])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("uri"), batch.column("path"), pa.array(rows["layout"], pa.string()),
-                 pa.array(rows["n_columns"], pa.int64()), pa.array(rows["row_count"], pa.int64()),
-                 pa.array(rows["schema_json"], pa.string()), pa.array(rows["error"], pa.string())],
-                names=["uri", "path", "layout", "n_columns", "row_count", "schema_json", "error"],
-            )
+                    with opened(value.as_py()) as source:
+                        facts.append(examine_file(source))
+                except OSError as exc:
+                    facts.append(dict.fromkeys(FACTS) | {"error": repr(exc), "damage": "file"})
+            columns = [pa.array([f[name] for f in facts], kind) for name, kind in FACTS.items()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], names=[*kept, *FACTS])
+
+    ddl = ", ".join(f"{c} {files.schema[c].dataType.simpleString()}" for c in kept)
+    return dealt.mapInArrow(run, f"{ddl}, {FACTS_DDL}")
+
+
+def _opened(uri: str) -> AbstractContextManager:
+    filesystem, path = filesystem_of(uri)
+    return filesystem.open_input_file(path)
 
-    return cols.mapInArrow(run, FOOTER_SCHEMA)
+
+def read_footers(files: DataFrame) -> DataFrame:
+    """``files`` (``uri``, ``path`` and more) with the layout, row count and exact schema of each, or its error.
+
+    A file with a damaged page is unreadable as a whole, so a load skips and reports it instead of losing some of its rows.
+    """
+    return with_facts(files, "uri", _opened, files.columns)
+
+
+def checked_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` with what :func:`read_footers` tells of it.
+
+    What was found is kept beside the files, in the hidden table ``_checked_files``, by path, size and time. So each file is
+    decoded once, not before every load, and again only after it was replaced.
+    """
+    known, key = f"{root.rstrip('/')}/_checked_files", ["path", "size_bytes", "modified_at"]
+    listed = list_landing(spark, root)
+    ddl = f"uri string, path string, size_bytes bigint, modified_at timestamp, {FACTS_DDL}"
+    unchecked = listed
+    if path_exists(spark, known):
+        unchecked = listed.join(spark.read.schema(ddl).parquet(known).select(*key), key, "left_anti")
+    if not unchecked.isEmpty():
+        read_footers(unchecked.select("uri", *key)).write.mode("append").parquet(known)
+    if not path_exists(spark, known):
+        return spark.createDataFrame([], ddl)
+    # Two loads that start together may both add a file.
+    return listed.select(*key).join(spark.read.schema(ddl).parquet(known).dropDuplicates(key), key)
 
 
 def file_digests(files: DataFrame) -> DataFrame:
@@ -170,6 +219,7 @@ def with_labels(df: DataFrame, path_col: str = "path") -> DataFrame:
 class LandedFile:
     uri: str
     path: str
+    schema_id: str | None
     schema_json: str | None
     row_count: int | None
     error: str | None
@@ -186,15 +236,17 @@ class LandedFile:
         return self.error is None
 
 
-def landed_files(spark: SparkSession, root: str, parallelism: int | None = None) -> list[LandedFile]:
-    """Per-file metadata of the landing zone, gathered on the driver.
+def _on_driver(facts: DataFrame) -> list[LandedFile]:
+    """The paths that Spark's file reader needs to plan the scans, and each distinct schema once."""
+    schemas = {r["schema_id"]: r["schema_json"] for r in facts.where("schema_id is not null").groupBy("schema_id").agg(
+        F.first("schema_json").alias("schema_json")).collect()}
+    rows = with_labels(facts).select("uri", "path", "schema_id", "row_count", "error", "taxi_type", "year", "month").collect()
+    return [LandedFile(schema_json=schemas.get(r["schema_id"]), **r.asDict()) for r in rows]
 
-    Only one small row per file reaches the driver: the paths that Spark's
-    file reader needs to plan the scans anyway.
-    """
-    meta = with_labels(read_footers(list_landing(spark, root), parallelism))
-    rows = meta.select("uri", "path", "schema_json", "row_count", "error", "taxi_type", "year", "month").collect()
-    return [LandedFile(**r.asDict()) for r in rows]
+
+def landed_files(spark: SparkSession, root: str) -> list[LandedFile]:
+    """What the driver needs to know of every file under ``root``."""
+    return _on_driver(checked_files(spark, root))
 
 
 _SPARK_TYPES = {
@@ -232,7 +284,7 @@ def loadable(files: list[LandedFile]) -> list[LandedFile]:
 def schema_groups(files: list[LandedFile]) -> dict[str, list[LandedFile]]:
     groups: dict[str, list[LandedFile]] = defaultdict(list)
     for f in files:
-        groups[f.schema_json].append(f)
+        groups[f.schema_id].append(f)
     return dict(groups)
 
 
@@ -284,9 +336,10 @@ def row_counts_by_file(spark: SparkSession, root: str, files: list[LandedFile])
     return reduce(DataFrame.unionByName, counted)
 
 
-
-def landed_files_of(files: DataFrame, parallelism: int | None = None) -> list[LandedFile]:
-    """As :func:`landed_files`, for an already listed set of files (uri, path)."""
-    meta = with_labels(read_footers(files, parallelism))
-    rows = meta.select("uri", "path", "schema_json", "row_count", "error", "taxi_type", "year", "month").collect()
-    return [LandedFile(**r.asDict()) for r in rows]
+def landed_files_of(files: DataFrame) -> list[LandedFile]:
+    """As :func:`landed_files`, for a few files that are already listed (``uri``, ``path``) and new."""
+    facts = read_footers(files).persist()
+    try:
+        return _on_driver(facts)
+    finally:
+        facts.unpersist()
