@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -100,3 +101,15 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).count() == 1
+
+
+def test_odd_markup_of_pages(spark):
+    """Made-up pages with markup that browsers forgive."""
+    story = "<p>" + "The river rose again last night and the town moved its market to the hill. " * 3
+    page = lambda inner: f"<html><body><nav><a href=x>Home</a></nav><article>{inner}</article></body></html>"
+    pages = [page(f"{story}<![foo[ x ]]>{story}"), page(f"<p class='notice'>Notice{story}<ul><li class='menu'>One<li>{story}</ul>"),
+             page("<div>" * 16_000 + story + "</section>" * 16_000), page("<b>" + "<div>" * 16_000 + story + "</b>" * 16_000)]
+    started = time.monotonic()
+    texts = [main_text(p, main_text_tree()) for p in pages]
+    assert time.monotonic() - started < 5
+    assert [t.count("The river rose") for t in texts] == [6, 6, 3, 3] and "Notice" not in texts[1]

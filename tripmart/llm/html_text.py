@@ -8,7 +8,8 @@ beside it (outside, or in a part that is never main text), or on a page that nam
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -25,6 +26,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "strike strong sub sup time tt u var wbr".split())
 #: Never text of the page.
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
+#: Elements that end an open paragraph.
+AFTER_PARAGRAPH = frozenset("address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                            "header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+#: What else a new element ends if it is still open, and what keeps it open.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
+        "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"})}
 ASIDE = frozenset("aside button dialog footer form menu nav".split())
 ASIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|"
@@ -39,6 +46,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
         self.open: list[tuple[str, str]] = []
+        self.names: Counter[str] = Counter()
         self.inside = dict.fromkeys(("hidden", "aside", "article", "link", "kept"), 0)
         self.fresh = True
 
@@ -55,9 +63,29 @@ class _Blocks(HTMLParser):
             return "aside"
         return "kept" if "data-main" in attrs else ""
 
+    def _end(self, tags: Collection[str], within: Collection[str] | None) -> None:
+        """Close the last open element of these names and all in it, unless one of ``within`` (None: any block) lies between."""
+        if not any(self.names[t] for t in tags):
+            return
+        for at in range(len(self.open) - 1, -1, -1):
+            name = self.open[at][0]
+            if name in tags:
+                break
+            if name not in INLINE if within is None else name in within:
+                return
+        for name, role in self.open[at:]:
+            self.names[name] -= 1
+            if role:
+                self.inside[role] -= 1
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.fresh |= tag not in INLINE
+        if tag in AFTER_PARAGRAPH:
+            self._end({"p"}, {"button", "table", "td", "th"})
+        self._end(*ENDS.get(tag, ((), ())))
         if tag not in VOID:
+            self.names[tag] += 1
             role = self._role(tag, dict(attrs))
             self.open.append((tag, role))
             if role:
@@ -70,13 +98,14 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.fresh |= tag not in INLINE
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None or tag in INLINE and any(t not in INLINE for t, _ in self.open[at:]):
-            return
-        for _, role in self.open[at:]:
-            if role:
-                self.inside[role] -= 1
-        del self.open[at:]
+        self._end({tag}, None if tag in INLINE else ())
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments to a browser, also with names that don't exist."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data: str) -> None:
         if self.inside["hidden"] or self.fresh and not data.strip():
