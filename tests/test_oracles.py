@@ -35,6 +35,7 @@ JOBS = {
     "shared_trip_ids": (reports.shared_trip_ids, reports_sql.SHARED_TRIP_IDS_SQL),
     "zone_lookup_conflicts": (reports.zone_lookup_conflicts, reports_sql.ZONE_LOOKUP_CONFLICTS_SQL),
     "implausible_trips": (reports.implausible_trips, reports_sql.IMPLAUSIBLE_TRIPS_SQL),
+    "source_month_drift": (reports.source_month_drift, reports_sql.SOURCE_MONTH_DRIFT_SQL),
     "ingest_manifest": (ingest.ingest_manifest, ingest_sql.INGEST_MANIFEST_SQL),
     "source_locations": (ingest.source_locations, ingest_sql.SOURCE_LOCATIONS_SQL),
     "pending_partitions": (ingest.pending_partitions, ingest_sql.PENDING_PARTITIONS_SQL),

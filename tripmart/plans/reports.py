@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
+from tripmart.operators import drift, vehicles
 from tripmart.operators import quality as q
 from tripmart.operators import reports as r
 from tripmart.operators import warehouse as wh
@@ -123,6 +124,14 @@ def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     return r.peak_trips_in_progress(silver_rows(spark, folder))
 
 
+def empty_vehicle_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.empty_vehicle_moves(silver_rows(spark, folder))
+
+
+def source_month_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.source_month_drift(standardized_rows(spark, folder))
+
+
 def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse, then check its keys and references."""
     warehouse = warehouse_for(spark, folder)

@@ -171,3 +171,26 @@ SELECT taxi_type_id, CAST(year(pickup_date) AS BIGINT) AS year, CAST(month(picku
        count(*) FILTER (WHERE trip_distance > 500) AS too_far,
        count(*) FILTER (WHERE NOT isnan(total_amount) AND total_amount > 1000) AS huge_total
 FROM f GROUP BY 1, 2, 3"""
+
+_NUMBERS = ("vendor_id", "passenger_count", "trip_distance", "rate_code_id", "payment_type", "fare_amount", "extra", "tip_amount",
+            "total_amount", "pickup_location_id", "dropoff_location_id", "trip_type")
+_CELLS = " UNION ALL ".join(f"SELECT taxi_type, year, month, '{c}' AS column_name, NULLIF(CAST({c} AS DOUBLE), 'nan'::DOUBLE) AS v FROM s"
+                            for c in _NUMBERS)
+
+SOURCE_MONTH_DRIFT_SQL = f"""{_STD},
+cells AS MATERIALIZED ({_CELLS}),
+sizes AS (SELECT taxi_type, year, month, column_name, count(*) AS n, count(v) AS n_values, (count(*) - count(v)) / count(*) AS missing
+  FROM cells GROUP BY ALL),
+steps AS (SELECT *, lag(year) OVER w AS year0, lag(month) OVER w AS month0, lag(missing) OVER w AS missing0, lag(n_values) OVER w AS values0
+  FROM sizes WINDOW w AS (PARTITION BY taxi_type, column_name ORDER BY year, month)),
+points AS (
+  SELECT t.taxi_type, t.year, t.month, column_name, v, n_values, values0, 1 AS own, 0 AS former
+  FROM cells JOIN steps t USING (taxi_type, year, month, column_name) WHERE v IS NOT NULL AND values0 > 0
+  UNION ALL
+  SELECT t.taxi_type, t.year, t.month, t.column_name, v, n_values, values0, 0, 1 FROM cells c JOIN steps t
+    ON c.taxi_type = t.taxi_type AND c.column_name = t.column_name AND c.year = year0 AND c.month = month0 WHERE v IS NOT NULL AND n_values > 0),
+sums AS (SELECT taxi_type, year, month, column_name, sum(own) OVER upto / n_values - sum(former) OVER upto / values0 AS gap FROM points
+  WINDOW upto AS (PARTITION BY taxi_type, year, month, column_name ORDER BY v RANGE UNBOUNDED PRECEDING)),
+shifts AS (SELECT taxi_type, year, month, column_name, max(abs(gap)) AS shift FROM sums GROUP BY ALL)
+SELECT taxi_type, year, month, column_name, missing AS missing_share, missing - missing0 AS missing_change, shift
+FROM steps LEFT JOIN shifts USING (taxi_type, year, month, column_name)"""
