@@ -145,3 +145,15 @@ def test_near_groups_of_repeated_ids(spark):
     rows = Counter((r["id"], r["class_id"]) for r in near_groups(docs).collect())
     # Both texts of document 7 link it, so 8 and 9 meet in its group.
     assert rows == {(7, 7): 2, (8, 7): 1, (9, 7): 1, (10, 10): 1, (11, 7): 1, (None, 7): 1}
+
+
+def test_passages_of_rows_with_shared_or_no_ids(spark):
+    """Made-up words; letters stand for passages of ten."""
+    passage = lambda name: " ".join(f"{name}{i}" for i in range(10))
+    texts = [(1, "a"), (2, "ba"), (2, "cb"), (2, "cb"), (3, "bc"), (None, "dea"), (None, "fd"), (None, "fd"), (None, "")]
+    docs = spark.createDataFrame([(i, " ".join(map(passage, t))) for i, t in texts], "doc_id long, text string")
+    rows = [(r["id"], r["n_words"], r["n_removed"]) for r in drop_repeated_passages(docs, window=10, filter_bits=BITS).collect()]
+    assert sorted(r for r in rows if r[0]) == [(1, 10, 0), (2, 20, 0), (2, 20, 0), (2, 20, 10), (3, 20, 20)]
+    # Either text that holds d may come first; its copies count as one.
+    nameless = sorted(r[1:] for r in rows if r[0] is None)
+    assert nameless in ([(0, 0), (20, 0), (20, 0), (30, 20)], [(0, 0), (20, 10), (20, 10), (30, 10)])

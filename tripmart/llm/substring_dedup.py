@@ -19,7 +19,8 @@ from tripmart.llm.shingles import MULTIPLIERS, runs, word_hashes
 from tripmart.llm.text import as_bytes, small_batches, whole_text
 
 ANCHOR_WORDS = 8
-LAST = (1 << 63) - 1
+#: Rows without an id take places at the end of the order, this many.
+LAST, NAMELESS = (1 << 63) - 1, 1 << 48
 
 
 def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -62,10 +63,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Windows without a phrase that two documents share aren't shuffled. Of the others, each
     document sends its distinct ones, and only learns where it holds the first of all.
 
-    Ids are whole numbers; a null id comes after all others. Identical rows with one id
-    count as one document. Null, empty and short texts have no window and stay.
+    Ids are whole numbers. Rows that share an id aren't compared with each other, only with other ids and
+    within themselves. Rows without an id come after all others, in the order of a hash of their text; equal texts
+    among them count as one. Null, empty and short texts have no window and stay.
     """
-    rows = as_bytes(whole_text(docs, id_col, text_col)).withColumn("at", F.coalesce(F.col("id").cast("long"), F.lit(LAST)))
+    nameless = F.lit(LAST) - F.pmod(F.xxhash64("text"), F.lit(NAMELESS))
+    rows = as_bytes(whole_text(docs, id_col, text_col)).withColumn("at", F.coalesce(F.col("id").cast("long"), nameless))
 
     def anchors_of(batch):
         for text in batch.column("text"):
@@ -84,12 +87,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 if starts.size:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(one[starts].view(np.int64)), pa.array(two[starts].view(np.int64)),
-                         pa.array(np.full(starts.size, at.as_py())), pa.array(starts.astype(np.int32))],
-                        ["one", "two", "at", "start"])
+                         pa.array(np.full(starts.size, at.as_py()))], ["one", "two", "at"])
 
-    index = (rows.select("at", "text").mapInArrow(windows, "one long, two long, at long, start int")
-             .groupBy("one", "two").agg(F.min_by("start", "at").alias("start"), F.min("at").alias("first_at")))
-    firsts = index.groupBy("first_at").agg(F.collect_list("start").alias("firsts")).hint("shuffle_hash")
+    index = (rows.select("at", "text").mapInArrow(windows, "one long, two long, at long")
+             .groupBy("one", "two").agg(F.min("at").alias("first_at")))
+    firsts = index.groupBy("first_at").agg(F.collect_list("one").alias("firsts")).hint("shuffle_hash")
 
     def parse(batches):
         for batch in small_batches(batches):
@@ -99,9 +101,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 gone = np.zeros(len(words), bool)
                 if len(words) >= window:
                     hashes = word_hashes(words)
-                    _, _, first = _first_starts(hashes, window)
+                    one, _, first = _first_starts(hashes, window)
                     new = ~suspected(shared.value, _anchors(hashes, window))
-                    new[np.asarray(own.values if own.is_valid else [], np.int64)] = True
+                    if own.is_valid:
+                        new |= np.isin(one.view(np.int64), own.values.to_numpy())
                     factors = np.flatnonzero(~new[first] | (first < np.arange(first.size)))
                     gone = _covered(factors, window, len(words))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
