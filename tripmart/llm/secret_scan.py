@@ -32,6 +32,8 @@ RULES = (
     SecretRule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
 )
 SPANS = "array<struct<start: long, end: long>>"
+#: Matches are placed in runs of so many, since adding to a list copies it.
+RUN = 256
 
 
 def _spans(text: Column, rule: SecretRule) -> Column:
@@ -42,8 +44,6 @@ def _spans(text: Column, rule: SecretRule) -> Column:
     matches = F.zip_with(F.zip_with(whole, value, lambda w, v: F.struct(w.alias("whole"), v.alias("value"))),
                          F.slice(between, 1, F.size(whole)),
                          lambda m, b: F.struct(m["whole"].alias("whole"), m["value"].alias("value"), b.alias("before")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("found"))
-
     def step(done: Column, m: Column) -> Column:
         begin = done["at"] + F.length(m["before"])
         end = begin + F.length(m["whole"])
@@ -51,8 +51,16 @@ def _spans(text: Column, rule: SecretRule) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= rule.least, F.concat(done["found"], span))
                         .otherwise(done["found"]).alias("found"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(matches, start, step, lambda done: done["found"])).otherwise(
-        F.array().cast(SPANS))
+    def place(done: Column, run: Column) -> Column:
+        moved = F.transform(run["found"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end")))
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["found"], F.array(moved)).alias("found"))
+
+    nothing = lambda kind: F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("found"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(RUN))
+    # Each run is placed from its own beginning, then moved to where the run before it ends.
+    runs = F.transform(firsts, lambda first: F.aggregate(F.slice(matches, first, F.lit(RUN)), nothing(SPANS), step))
+    spans = F.aggregate(runs, nothing(f"array<{SPANS}>"), place, lambda done: F.flatten(done["found"]))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def scan_versions(versions: DataFrame, ledger: str, path_cols: Sequence[str], text_col: str = "text",
