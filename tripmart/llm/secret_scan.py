@@ -7,7 +7,7 @@ the content, old and new.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,23 +36,29 @@ SPANS = "array<struct<start: long, end: long>>"
 
 def _spans(text: Column, rule: SecretRule) -> Column:
     """Where the rule matches, leftmost first and without overlap; characters, end exclusive."""
-    whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    between = F.split(text, rule.pattern)
-    matches = F.zip_with(F.zip_with(whole, value, lambda w, v: F.struct(w.alias("whole"), v.alias("value"))),
-                         F.slice(between, 1, F.size(whole)),
-                         lambda m, b: F.struct(m["whole"].alias("whole"), m["value"].alias("value"), b.alias("before")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("found"))
-
-    def step(done: Column, m: Column) -> Column:
-        begin = done["at"] + F.length(m["before"])
-        end = begin + F.length(m["whole"])
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= rule.least, F.concat(done["found"], span))
-                        .otherwise(done["found"]).alias("found"))
-
-    return F.when(text.rlike(rule.pattern), F.aggregate(matches, start, step, lambda done: done["found"])).otherwise(
-        F.array().cast(SPANS))
+    matches = F.struct(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("whole"),
+                       F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"),
+                       F.split(text, rule.pattern).alias("between"))
+
+    def place(m: Column) -> Column:
+        sizes = F.zip_with(F.slice(m["between"], 1, F.size(m["whole"])), m["whole"], lambda b, w: (F.length(b) + F.length(w)).cast("long"))
+        spans = F.zip_with(_with(sizes, _running_sums), m["whole"],
+                           lambda end, w: F.struct((end - F.length(w)).alias("start"), end.alias("end")))
+        return F.filter(F.zip_with(spans, m["value"], lambda span, v: F.when(F.length(v) >= rule.least, span)), lambda span: span.isNotNull())
+
+    return F.when(text.rlike(rule.pattern), _with(matches, place)).otherwise(F.array()).cast(SPANS)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum up to each number, by adding what stands 1, 2, 4, ... places before: a few passes, however long the array."""
+    doublings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int"))
+    return F.aggregate(doublings, numbers, lambda sums, k: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), F.lit(0))))
 
 
 def scan_versions(versions: DataFrame, ledger: str, path_cols: Sequence[str], text_col: str = "text",
