@@ -9,7 +9,8 @@ everyone reads the table through :func:`read_compacted`. Appends go on as before
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,30 @@ from tripmart.workspace import names_in, path_exists
 
 TARGET_BYTES = 128 << 20
 MERGED, REPLACED = "_merged", "_replaced"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _finished(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names_in(spark, f"{path}/{REPLACED}") if path_exists(spark, f"{path}/{REPLACED}/{name}/_SUCCESS")]
 
 
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """While files are looked up; Spark's own setting gives each of a table's thousands of small files or folders a task."""
+    usual = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, usual)
+
+
 def _listed(spark: SparkSession, folder: str) -> DataFrame:
     # The day's folder name tells days apart, also the one without a day.
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folder)
-            .select(F.col("path").alias("file"), F.col("_metadata.file_path").alias("address"), F.col("length").alias("size"),
-                    F.regexp_extract("path", f"/{DAY_COLUMN}=([^/]+)/", 1).alias("day")))
+    with _one_listing_task_per_core(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folder)
+    return files.select(F.col("path").alias("file"), F.col("_metadata.file_path").alias("address"), F.col("length").alias("size"),
+                        F.regexp_extract("path", f"/{DAY_COLUMN}=([^/]+)/", 1).alias("day"))
 
 
 def daily_files(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +65,8 @@ def daily_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_files(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
     # Given as single files, they bring no columns from their folders' names.
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*files)
+    with _one_listing_task_per_core(spark):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*files)
 
 
 def read_compacted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
