@@ -39,6 +39,16 @@ def test_page_without_article_element():
     assert main_text(page, main_text_tree()) == f"The mill {long} {long}"
 
 
+def test_link_density_decides_inside_articles():
+    text = "<p>The mill stands where the two streams meet, and its wheel still turns.</p>"
+    words = "The mill stands where the two streams meet, and its wheel still turns."
+    links = "<div><a href=1>More</a></div><div><a href=2>How the wheel was mended in the long winter of the flood</a></div><div><a href=3>Map</a></div>"
+    read = lambda inner: main_text(f"<ul><li><a href=0>Home</a></ul><article>{inner}</article>", main_text_tree())
+    assert read(text + links) == read(links + text) == words
+    assert read(f"<h1><a href=4>Mill</a></h1>{text}<p><a href=5>Map</a></p>{text}") == f"Mill {words} Map {words}"
+    assert main_text("<p>Closed today.</p>", main_text_tree()) == "Closed today."
+
+
 def test_tree_fits_its_labelled_pages():
     assert "Harbour bridge reopens Short." in main_text(LABELLED_PAGES[0], main_text_tree())
     assert "partners" not in main_text(LABELLED_PAGES[0], main_text_tree())

@@ -3,6 +3,7 @@
 A page is cut into blocks at its block-level tags. A block is described by its word count
 and link density, those of its neighbours, and where it stands: in the page's article,
 beside it (outside, or in a part that is never main text), or on a page that names no article.
+Runs of links are menus, also inside an article; a single link between paragraphs is text.
 """
 
 from __future__ import annotations
@@ -125,10 +126,12 @@ def _blocks(html: str) -> tuple[list[str], list[tuple], list[bool]]:
     parser.close()
     texts = [" ".join("".join(b[0]).split()) for b in parser.blocks]
     has_article = any(b[3] for b in parser.blocks)
-    shape = [(0, 0.0), *((t.count(" ") + 1, min(1.0, b[1] / max(len(t), 1))) for t, b in zip(texts, parser.blocks, strict=True)), (0, 0.0)]
+    shape = [(t.count(" ") + 1, min(1.0, b[1] / max(len(t), 1))) for t, b in zip(texts, parser.blocks, strict=True)]
     # Where a block stands: beside the main text, unknown, or in the page's article.
     place = [-1.0 if b[2] or has_article and not b[3] else float(b[3]) for b in parser.blocks]
-    rows = [(where, *shape[i + 1], *shape[i], *shape[i + 2]) for i, where in enumerate(place)]
+    # What stands elsewhere is no neighbour: a headline that is a link isn't part of the menu above the article.
+    beside = lambda i, where: shape[i] if 0 <= i < len(shape) and place[i] == where else (0, 0.0)
+    rows = [(where, *shape[i], *beside(i - 1, where), *beside(i + 1, where)) for i, where in enumerate(place)]
     return texts, rows, [b[4] for b in parser.blocks]
 
 

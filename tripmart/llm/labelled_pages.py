@@ -46,4 +46,34 @@ LABELLED_PAGES = (
     <table><tr><td data-main>12</td><td data-main>34</td></tr></table>
     <div class="share"><a href="/t">Share</a></div></main>
     <div class="sidebar"><p>The archive holds the minutes of all meetings since the club was founded in the old mill.</p></div></body>""",
+    # Menus inside an article, without telling names: runs of short blocks that are all links.
+    """<body><div><a href="/">Garden notes</a></div><article><ul><li><a href="/g/1">Soil</a></li><li><a href="/g/2">Seeds</a></li>
+    <li><a href="/g/3">Tools</a></li><li><a href="/g/4">Pests and weeds</a></li></ul><h1 data-main>Sowing beans</h1>
+    <p data-main>Wait until the nights are mild, then lay the beans in a row, a hand apart and two fingers deep.</p>
+    <p data-main>Water once.</p><p data-main>Poles go in before the plants come up, so that no root is hurt when they are driven in.</p>
+    <div><a href="/s/1">Sowing peas</a></div><div><a href="/s/2">Sowing carrots in rows</a></div><div><a href="/s/3">Pumpkins</a></div>
+    <div><a href="/s/4">All notes of this year</a></div></article></body>""",
+    """<body><main><div><a href="/a">Trains</a></div><div><a href="/b">Trams</a></div><div><a href="/c">Ferries</a></div>
+    <h1 data-main>The night train</h1><p data-main>It leaves at ten.</p><p data-main>Beds are made before the border, and breakfast
+    comes with the first light over the lake.</p><h2 data-main>Fares</h2><p data-main>Children travel free.</p>
+    <ul><li><a href="/d">The slow train</a></li><li><a href="/e">The mail train</a></li><li><a href="/f">Stations</a></li></ul></main></body>""",
+    # Single linked paragraphs between others belong to an article, whatever their length.
+    """<body><nav><a href="/">Home</a></nav><article><h1 data-main>The old mill</h1>
+    <p data-main>The mill stands where the two streams meet, and its wheel has turned since the days of the last duke.</p>
+    <p data-main><a href="/m1">Opening times</a></p><p data-main>Bring boots, since the path along the stream is wet in every season but high summer.</p>
+    <p data-main><a href="/m2">Map</a></p><p data-main>Bread is baked on the first Sunday of each month.</p>
+    <p data-main><a href="/m3">How the miller's family kept the wheel turning through the winter</a></p><p data-main>Dogs may come along.</p>
+    <p data-main><a href="/m4">All the mills on this stream</a></p><p data-main>The last tour starts at four in the afternoon, so be there in time.</p>
+    <p data-main><a href="/m5">Book a tour</a></p><p data-main>See you.</p></article><div>Printed on paper</div></body>""",
+    # One paragraph between links, on pages that name no article.
+    """<body><div><a href="/">Home</a></div><p data-main>The ferry does not run today, because the wind is too strong for the small boat at the north pier.</p>
+    <div><a href="/contact">Contact</a></div></body>""",
+    """<body><div><a href="/">Town library</a></div><p data-main>We are closed until the new roof is finished in March.</p>
+    <div><a href="/hours">Usual hours</a></div></body>""",
+    # Headlines that are links, as the first block of an article.
+    """<body><ul><li><a href="/">Home</a></li><li><a href="/all">All letters</a></li></ul><article><h1 data-main><a href="/p/7">Rain</a></h1>
+    <p data-main>It rained.</p><p data-main>By noon the lane was a stream, and the children sailed paper boats to the bridge.</p></article></body>""",
+    """<body><article><h2 data-main><a href="/p/8">A short walk to the lake and back</a></h2><p data-main>Take the lower path.</p></article>
+    <article><h2 data-main><a href="/p/9">Snow</a></h2><p data-main>It came overnight and stayed until the end of the week, to the joy of all.</p>
+    <p data-main>Then it melted.</p></article><footer><a href="/about">About</a></footer></body>""",
 )
