@@ -1,10 +1,8 @@
-"""Passages that repeat text which stands earlier in the corpus, found by relative Lempel-Ziv factors.
+"""Passages that repeat text which stands earlier in the corpus, found by an index of windows of words.
 
-Every document is parsed against all text before it: where the next words occur
-earlier, they form a factor, otherwise a literal word. Factors of at least one window of
-words are duplicate spans. The reference is an index of windows, spread over the cluster
-by their hash; every window start is looked up, also those that cross the end of a
-factor, so a repeat that begins inside one factor and ends in the next is found too.
+The index is spread over the cluster by the windows' hashes and tells which document holds each
+window first. Every window start of a document is looked up, and what windows with an earlier
+first place cover is a repeated passage, however long.
 """
 
 from __future__ import annotations
@@ -105,8 +103,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     new = ~suspected(shared.value, _anchors(hashes, window))
                     if own.is_valid:
                         new |= np.isin(one.view(np.int64), own.values.to_numpy())
-                    factors = np.flatnonzero(~new[first] | (first < np.arange(first.size)))
-                    gone = _covered(factors, window, len(words))
+                    repeats = np.flatnonzero(~new[first] | (first < np.arange(first.size)))
+                    gone = _covered(repeats, window, len(words))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                 out["n_words"].append(len(words))
                 out["n_removed"].append(int(gone.sum()))
