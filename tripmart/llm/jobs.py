@@ -43,8 +43,9 @@ def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = scan_versions(docs, f"{scratch_root(spark)}/secrets-{uuid.uuid4().hex}", ["doc_id"])
     of_kind = lambda kind: F.flatten(F.transform(F.filter("findings", lambda f: f["kind"] == kind), lambda f: f["spans"]))
-    placed = F.array_sort(F.concat(*(F.transform(of_kind(r.kind), lambda s, i=i: F.struct(
-        s["start"].alias("start"), F.lit(i).alias("kind"), s["end"].alias("end"))) for i, r in enumerate(RULES))))
+    # ``transform`` would fill a second argument of its function with each span's place in the array.
+    of_rule = lambda i: lambda s: F.struct(s["start"].alias("start"), F.lit(i).alias("kind"), s["end"].alias("end"))
+    placed = F.array_sort(F.concat(*(F.transform(of_kind(r.kind), of_rule(i)) for i, r in enumerate(RULES))))
     names = F.array(*(F.lit(r.kind) for r in RULES))
     text = F.array_join(F.transform(placed, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     counts = [F.size(of_kind(r.kind)).cast("long").alias(f"n_{r.kind}") for r in RULES]
