@@ -137,6 +137,21 @@ def test_copies_that_are_near_their_original_only(spark):
     assert {r["class_id"] for r in near_groups(corpus(spark, texts)).collect()} == {0}
 
 
+def test_pairs_among_many_similar_texts(spark):
+    """Pairs of near copies, all made from one text; texts of different pairs overlap too, but by less than 0.8."""
+    draw = random.Random(3)
+    original = [str(draw.randint(0, 10**6)) for _ in range(1200)]
+    texts = []
+    for _ in range(200):
+        places = draw.sample(range(5, 1200, 10), 32)
+        shared = {at: str(draw.randint(0, 10**6)) for at in places[:8]}
+        for own in (places[8:20], places[20:]):
+            changed = shared | {at: str(draw.randint(0, 10**6)) for at in own}
+            texts.append(" ".join(changed.get(at, word) for at, word in enumerate(original)))
+    found = {r["id"]: r["class_id"] for r in near_groups(corpus(spark, texts)).collect()}
+    assert found == {i: i // 2 * 2 for i in range(400)}
+
+
 def test_near_groups_of_repeated_ids(spark):
     draw = random.Random(8)
     long = lambda: " ".join(str(draw.randint(0, 10**6)) for _ in range(200))

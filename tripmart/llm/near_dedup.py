@@ -18,8 +18,8 @@ from tripmart.workspace import scratch_root
 
 #: A pair of similarity 0.8 shares a whole band with a chance of 0.999.
 BANDS, BAND_ROWS = 40, 8
-#: After the texts that share most buckets, so many times other texts lead the buckets.
-LATER_LEADERS = 2
+#: Texts of a bucket that its leader doesn't link are compared in blocks of about so many, first by how many runs fall to each bin.
+BLOCK, BINS = 256, 256
 
 
 def _bag(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +48,36 @@ def _sign(width: int):
     return sign
 
 
+def _count(width: int):
+    """How many runs of each text fall to each bin."""
+    def count(batches):
+        for batch in small_batches(batches):
+            bins = [np.bincount((shingles(text.as_py(), width) % np.uint64(BINS)).astype(np.int64), minlength=BINS) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([b.astype(np.uint32).tobytes() for b in bins], pa.binary())],
+                                             ["id", "counts"])
+    return count
+
+
+def _may_overlap(similarity: float):
+    """The pairs from two blocks, or within one, whose bins don't rule out that their bags overlap enough.
+
+    Two bags share at most what their bins share, so no such pair is missed.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, labels = rows["id"].combine_chunks(), rows["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        own, one, two = (rows[c].to_numpy() for c in ("own", "one", "two"))
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).reshape(-1, BINS).astype(np.int64)
+        sizes, places = counts.sum(axis=1), np.arange(own.size)
+        a, b = [], []
+        for i in np.flatnonzero(own == one):
+            others = np.flatnonzero((own == two) & (labels != labels[i]) & ((one != two) | (places > i)))
+            shared = np.minimum(counts[others], counts[i]).sum(axis=1)
+            near = others[shared * (1 + similarity) >= similarity * (sizes[others] + sizes[i]) - 1e-6]
+            a.append(np.full(near.size, i)), b.append(near)
+        return pa.table({"id": ids.take(pa.array(np.concatenate(a or [places[:0]]))), "leader": ids.take(pa.array(np.concatenate(b or [places[:0]])))})
+    return compare
+
+
 def _overlapping(width: int, similarity: float):
     """The pairs whose bags overlap enough."""
     def check(batches):
@@ -78,10 +108,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Documents with equal bags are one text from the start. In each bucket of a band, texts are compared with the text
     that leads the bucket: the one that shares most buckets with others, as an original does with its copies. Each text
-    first meets the best of its leaders, then those of its leaders that are still in other groups, and then, as long as its
-    buckets hold other groups, two more leaders drawn at random for each bucket. So a bucket of any size costs a few rows
-    per text, not a row per pair. A link can be missed only where its two texts share no band, or where neither leads a
-    bucket with the other and no third text links them.
+    first meets the best of its leaders, then those of its leaders that are still in other groups. Last, all pairs that share
+    a bucket and are still in different groups are compared. Counts of runs by bins rule out most of these pairs without their
+    texts, so a large group of copies costs a few rows per text, not a row per pair. A link can be missed only where its two
+    texts share no band.
 
     Texts without words are no one's duplicates. A text shorter than a run is one run. Rows with a null id get the group
     of texts equal to theirs, or null. Rows with the same id are one document, which is linked by any of its texts.
@@ -106,12 +136,26 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = stored(rows.join(wanted, F.col("id") == F.col("wanted")).select("id", "text"), "texts")
     classes = stored(ranked.select("id", F.col("id").alias("class_id")).distinct(), "classes")
 
-    def led_by(rank, name: str) -> DataFrame:
-        """Each text with the leader of each of its buckets, the one that ranks highest there."""
+    def led() -> DataFrame:
+        """Each text with the leader of each of its buckets, the one that shares most buckets with others."""
+        rank = F.struct("score", F.xxhash64("id"))
         leaders = ranked.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "id")).alias("best"), F.count(F.lit(1)).alias("n"))
-        leaders = stored(leaders.select("bucket", "n", F.col("best.id").alias("leader"), F.col("best.rank").alias("rank")), f"leaders-{name}")
+        leaders = stored(leaders.select("bucket", "n", F.col("best.id").alias("leader"), F.col("best.rank").alias("rank")), "leaders")
         return join_groups(ranked.select("id", "bucket"), leaders, "bucket", "n", "id").filter("id != leader")
 
+    def still_apart() -> DataFrame:
+        """The pairs of texts that share a bucket but no class and may overlap enough; large buckets are dealt as blocks against blocks."""
+        placed = ranked.select("id", "bucket", "n").join(classes, "id")
+        mixed = (placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                 .filter("low < high").select("bucket").hint("shuffle_hash"))
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+        dealt = (placed.join(mixed, "bucket").select("id", "class_id", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+                 .select("id", "class_id", "bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own"))
+        counted = stored(texts.mapInArrow(_count(width), f"id {kind}, counts binary"), "counts")
+        met = dealt.join(counted, "id").groupBy("bucket", "one", "two").applyInArrow(_may_overlap(similarity), f"id {kind}, leader {kind}")
+        return met.distinct()
+
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The classes after comparing those pairs of texts that are in different ones."""
         of = lambda side: classes.toDF(side, f"class_{side}")
@@ -125,11 +169,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         moved = connected_groups(joined).toDF("class_id", "joined_id")
         return stored(classes.join(moved, "class_id", "left").select("id", F.coalesce("joined_id", "class_id").alias("class_id")), f"classes-{name}")
 
-    met = stored(led_by(F.struct("score", F.xxhash64("id")), "first"), "met")
+    met = stored(led(), "met")
     classes = linked(met.groupBy("id").agg(F.max(F.struct("rank", "leader")).alias("best")).select("id", F.col("best.leader").alias("leader")), "best")
     classes = linked(met, "all")
-    for turn in range(LATER_LEADERS):
-        classes = linked(led_by(F.xxhash64("id", "bucket", F.lit(turn)), f"later-{turn}"), f"later-{turn}")
+    classes = linked(still_apart(), "rest")
 
     groups = groups.join(classes.toDF("linked_id", "class_id"), F.col("text_id") == F.col("linked_id"), "left")
     wordless = rows.filter(F.trim(F.col("text").cast("string"), F.lit(" \t\n\x0b\x0c\r")) == "").select("id", F.col("id").alias("class_id"))
