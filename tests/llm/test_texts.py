@@ -8,6 +8,8 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tripmart.llm.html_text import extract_main_text, main_text, main_text_tree
 from tripmart.llm.labelled_pages import LABELLED_PAGES
@@ -107,6 +109,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(scored) == 902 and all(0 <= r["score"] <= 1 for r in scored.values())
 
 
+def test_toxicity_learns_from_all_labels(spark):
+    """Made-up insults; the second stands only in the 1,600 toxic texts whose ids have the largest hashes."""
+    rows = spark.range(16_000).withColumn("toxic", (F.col("id") % 2).cast("int"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id")))
+    insult = F.when(F.col("toxic") == 0, "flower").when(place > 6_400, "snotwort").otherwise("grumblefink")
+    words = [F.concat(F.lit("word"), F.pmod(F.hash("id", F.lit(i)), F.lit(50)).cast("string")) for i in range(4)]
+    docs = rows.select(F.col("id").alias("doc_id"), F.concat_ws(" ", *words[:2], insult, *words[2:]).alias("text"), F.lit("en").alias("lang"), "toxic")
+    new = spark.createDataFrame([(1, "word1 word2 snotwort word3", "en"), (2, "word1 word2 grumblefink word3", "en"), (3, "word1 word2 flower word3", "en")],
+                                "doc_id long, text string, lang string")
+    scores = {r["id"]: r["score"] for r in score_toxicity(new, learn_toxicity(docs, docs.select("doc_id", "toxic"))).collect()}
+    assert min(scores[1], scores[2]) > 0.9 and scores[3] < 0.1
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
