@@ -137,3 +137,16 @@ def test_report_when_nothing_was_found(spark, tmp_path):
     rows = ingest_and_load(spark, wanted, *args).collect()
     assert [(r["year"], r["month"], r["status"], r["landing_key"], r["size_bytes"], r["table_rows"]) for r in rows] == [
         (2024, 1, "not_found", None, None, 0)]
+
+
+def test_reload_scope_gives_each_file_once_without_comparing_its_rows(spark):
+    """Repeated input rows are taken out before the joins, so nothing has to hold the far larger result."""
+    folder = "landing/taxi_type=green/year=2024"
+    listing = spark.createDataFrame([(f"{folder}/month={m}/a.parquet",) for m in (1, 2, 2)], "path string")
+    changed = spark.createDataFrame([(7, "green", 2024), (7, "green", 2024), (8, "green", 2024)], "request_id long, taxi_type string, year long")
+    landed = spark.createDataFrame([(7, f"{folder}/month=2/a.parquet"), (7, f"{folder}/month=3/b.parquet"), (7, f"{folder}/month=3/b.parquet")],
+                                   "request_id long, path string")
+    scope = ing.reload_scope(changed, listing, landed)
+    found = sorted((r["request_id"], r["path"].removeprefix(folder)) for r in scope.collect())
+    assert found == [(7, "/month=1/a.parquet"), (7, "/month=2/a.parquet"), (7, "/month=3/b.parquet"), (8, "/month=1/a.parquet"), (8, "/month=2/a.parquet")]
+    assert scope._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
