@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tripmart.llm import toxicity
 from tripmart.llm.html_text import extract_main_text, main_text, main_text_tree
 from tripmart.llm.labelled_pages import LABELLED_PAGES
 from tripmart.llm.sentencepiece_codec import PieceCodec, decode_pieces, encode_texts
-from tripmart.llm.toxicity import learn_toxicity, score_toxicity
+from tripmart.llm.toxicity import labelled_shards, learn_toxicity, score_toxicity
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
@@ -122,6 +123,20 @@ def test_toxicity_learns_from_all_labels(spark):
     assert min(scores[1], scores[2]) > 0.9 and scores[3] < 0.1
 
 
+def test_labelled_texts_are_stored_as_shards(spark, monkeypatch):
+    """Each labelled text is in one row, so no pass over the shards moves texts again."""
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 100)
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.format_string("text %d here", "id").alias("text"), F.lit("en").alias("lang"))
+    labels = spark.range(0, 4_000, 5).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    stored = labelled_shards(docs, labels, "doc_id", "text", "lang", "toxic")
+    rows = stored.collect()
+    expected = {toxicity.hashed_words(f"text {i} here".encode()).astype(np.uint32).tobytes(): i % 2 for i in range(0, 3_000, 5)}
+    found = [pair for r in rows for pair in zip(map(bytes, r["words"]), r["toxic"], strict=True)]
+    assert len(found) == 600 and dict(found) == expected
+    shards = [r["shard"] for r in rows if not r["aside"]]
+    assert 5 <= len(set(shards)) == len(shards) and sum(r["n"] for r in rows if r["aside"]) in range(80, 160)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -3,8 +3,8 @@
 Words are hashed to embeddings. Filters over one, two and three neighbouring words answer
 to phrases; the strongest answer of each filter anywhere in the text feeds a logistic unit.
 
-Labelled texts are dealt to shards. In each round every shard trains the current model on its own
-texts, and the mean of what the shards learned is the next model.
+Labelled texts are dealt to shards once and stored so. In each round every shard trains the current
+model on its own texts, and the mean of what the shards learned is the next model.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +31,14 @@ DIMENSIONS, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 SHARD_TEXTS, SHARD_WORDS = 12_000, 1 << 25
 #: Passes over the texts; small sets get more, up to so many batches.
 EPOCHS, BATCHES, BATCH, RATE = 6, 800, 32, 0.01
+#: Passes of each shard before the mean is taken, for which each task sends a whole model.
+OWN_PASSES = 2
 #: A fifth of the labelled texts sets the thresholds instead.
 CALIBRATION_SHARE = 5
 #: What shards learned is added up in so many slices.
 SLICES = 16
+#: Texts without a label are told by so many bits per label, in maps of so many bits, and at most so many bits in all.
+LABEL_BITS, MAP_BITS, MOST_BITS = 16, 1 << 15, 1 << 28
 #: Words of a text are scored in runs of at most so many.
 CHUNK = 1 << 16
 
@@ -139,59 +144,71 @@ def _train(model: ToxicityModel, past: list[np.ndarray], texts: list[np.ndarray]
     return parts, past
 
 
-def _learn_shard(model, past, passes: int, turn: int):
-    """Train on one shard; each slice of what it learned is a row, with how many texts stand behind it."""
-    def learn(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("id_hash", "ascending"), ("toxic", "ascending")])
-        texts = [np.frombuffer(w.as_py(), np.uint32).astype(np.int64) for w in rows["words"]]
-        draw = np.random.default_rng([turn, rows["shard"][0].as_py()])
-        before = past.value
-        parts, sums = _train(model.value, before, texts, rows["toxic"].to_numpy(), passes, draw)
-        moved = (sums[0] != before[0]).any(axis=1)
-        # An embedding that no text of the shard moved has no say in the mean.
-        table = np.concatenate([parts[0], sums[0], np.ones((moved.size, 1))], axis=1) * moved[:, None]
-        rest = np.concatenate([a.ravel() for a in (*parts[1:], *sums[1:], np.ones(1))])
-        slices = [*np.split(table.astype(np.float32), SLICES), rest.astype(np.float32)]
-        return pa.table({"slice": pa.array(range(len(slices)), pa.int32()), "learned": pa.array([x.tobytes() for x in slices], pa.binary())})
+def _learn(model, past, passes: int, turn: int, exact: bool):
+    """Train on each shard of a task; each slice of the sum of what they learned is a row, with how many shards stand behind it.
+
+    Unless ``exact``, embeddings and the roots of their sums of squared steps are sent in half precision.
+    """
+    def learn(batches):
+        total: dict[int, np.ndarray] = {}
+        for shard in small_batches(batches, 1):
+            texts = [np.frombuffer(w, np.uint32).astype(np.int64) for w in shard.column("words")[0].as_py()]
+            draw = np.random.default_rng([turn, shard.column("shard")[0].as_py()])
+            before = past.value
+            parts, sums = _train(model.value, before, texts, np.array(shard.column("toxic")[0].as_py()), passes, draw)
+            moved = (sums[0] != before[0]).any(axis=1)
+            # An embedding that no text of the shard moved has no say in the mean.
+            table = np.concatenate([parts[0], np.sqrt(sums[0]), np.ones((moved.size, 1))], axis=1) * moved[:, None]
+            rest = np.concatenate([a.ravel() for a in (*parts[1:], *sums[1:], np.ones(1))])
+            for at, learned in enumerate([*np.split(table.astype(np.float32), SLICES), rest.astype(np.float32)]):
+                total[at] = total.get(at, 0) + learned
+        sent = [x.astype(np.float32 if exact or at == SLICES else np.float16).tobytes() for at, x in total.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(sent, pa.binary())], ["slice", "learned"])
     return learn
 
 
-def _add_up(batches):
+def _add_up(exact: bool):
     """The sums of equal slices."""
-    total: dict[int, np.ndarray] = {}
-    for batch in small_batches(batches, 16):
-        for at, learned in zip(batch.column("slice").to_pylist(), batch.column("learned"), strict=True):
-            total[at] = total.get(at, 0) + np.frombuffer(learned.as_py(), np.float32).astype(np.float64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
-                                     ["slice", "learned"])
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in small_batches(batches, 16):
+            for at, learned in zip(batch.column("slice").to_pylist(), batch.column("learned"), strict=True):
+                kind = np.float32 if exact or at == SLICES else np.float16
+                total[at] = total.get(at, 0) + np.frombuffer(learned.as_py(), kind).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in total.values()], pa.binary())],
+                                         ["slice", "learned"])
+    return add
 
 
 def _fit(shards: DataFrame, n_shards: int, n: int, toxic: int) -> ToxicityModel:
-    """Train on the rows of ``shards`` (``shard``, ``id_hash``, ``words``, ``toxic``), of which ``n`` in all."""
+    """Train on ``shards`` (rows of ``shard``, ``words`` and ``toxic``), which hold ``n`` texts in all."""
     context, model = shards.sparkSession.sparkContext, _start(n, toxic)
     draw, n_filters = np.random.default_rng(8), FILTERS * len(WIDTHS)
     model = model._replace(weights=draw.normal(0.5, 0.1, n_filters) * np.tile([1, -1], n_filters // 2))
     past = [np.full(p.shape, 1e-2) for p in _parts(model)]
     passes = max(EPOCHS, BATCHES * BATCH // n)
     # A single shard needn't wait for others between its passes.
-    for turn in range(passes if n_shards > 1 else 1):
+    exact = n_shards == 1
+    turns = 1 if exact else -(-passes // OWN_PASSES)
+    for turn in range(turns):
         shared = context.broadcast(model), context.broadcast(past)
-        learned = shards.groupBy("shard").applyInArrow(_learn_shard(*shared, 1 if n_shards > 1 else passes, turn), "slice int, learned binary")
-        sums = {r["slice"]: np.frombuffer(r["learned"]) for r in learned.repartition("slice").mapInArrow(_add_up, "slice int, learned binary").collect()}
+        learned = shards.mapInArrow(_learn(*shared, passes if exact else OWN_PASSES, turn, exact), "slice int, learned binary")
+        sums = {r["slice"]: np.frombuffer(r["learned"], np.float32)
+                for r in learned.repartition(SLICES, "slice").mapInArrow(_add_up(exact), "slice int, learned binary").collect()}
         table = np.concatenate([sums[i] for i in range(SLICES)]).reshape(2 * BUCKETS, 2 * DIMENSIONS + 1)
         moved = table[:, -1] > 0
         means = table[moved, :-1] / table[moved, -1:]
-        parts, past = [p.copy() for p in _parts(model)], [p.copy() for p in past]
-        parts[0][moved], past[0][moved] = means[:, :DIMENSIONS], means[:, DIMENSIONS:]
-        rest, at = sums[SLICES][:-1] / sums[SLICES][-1], 0
+        parts, past = [model.embeddings.astype(np.float32), *(p.copy() for p in _parts(model)[1:])], [p.copy() for p in past]
+        parts[0][moved], past[0][moved] = means[:, :DIMENSIONS], means[:, DIMENSIONS:] ** 2
+        rest, at = sums[SLICES][:-1].astype(np.float64) / sums[SLICES][-1], 0
         for arrays in (parts, past):
             for i in range(1, len(arrays)):
                 arrays[i] = rest[at:at + arrays[i].size].reshape(arrays[i].shape)
                 at += arrays[i].size
         model = _with_parts(model, parts)
         for value in shared:
-            value.unpersist()
-    return model._replace(embeddings=model.embeddings.astype(np.float32), filters=model.filters.astype(np.float32))
+            value.destroy()
+    return model._replace(filters=model.filters.astype(np.float32))
 
 
 def _thresholds(scored: DataFrame) -> dict[str | None, float]:
@@ -210,41 +227,94 @@ def _thresholds(scored: DataFrame) -> dict[str | None, float]:
         language: best(own) for language, own in counts.items() if language is not None and min(own[:2]) >= 10}
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                   label_col: str = "toxic") -> ToxicityModel:
-    """Fit the classifier on all labelled documents; a fifth of them, by a hash of the id, sets the thresholds.
+def _likely_labelled(rows: DataFrame, known: DataFrame, n_labels: int) -> DataFrame:
+    """The rows without most of those whose ``id`` is no ``label_id``, so that few texts without a label are moved."""
+    if rows.schema["id"].dataType != known.schema["label_id"].dataType:
+        return rows
+    maps = min(MOST_BITS, LABEL_BITS * n_labels) // MAP_BITS + 1
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(maps * MAP_BITS))
+    held = (known.select((place("label_id") / MAP_BITS).cast("int").alias("map"), (place("label_id") % MAP_BITS).alias("bit"))
+            .groupBy("map").agg(F.bitmap_construct_agg("bit").alias("held")))
+    bit = (place("id") % MAP_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring("held", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(held), (place("id") / MAP_BITS).cast("int") == F.col("map"))
+    return found.filter(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select(rows.columns)
+
+
+def _pack(n_tasks: int):
+    """The labelled texts of a task as few rows: shards to learn from, and texts set aside."""
+    schema = pa.schema({"shard": pa.int32(), "aside": pa.bool_(), "n": pa.int64(), "n_toxic": pa.int64(), "words": pa.list_(pa.binary()),
+                        "lang": pa.list_(pa.string()), "toxic": pa.list_(pa.int32())})
+
+    def pack(batches):
+        held: dict[bool, list] = {False: [], True: []}
+        size, shard = {False: 0, True: 0}, TaskContext.get().partitionId()
+
+        def packed(aside: bool) -> pa.RecordBatch:
+            nonlocal shard
+            texts = sorted(held[aside], key=lambda t: t[:2])
+            row = {"shard": shard, "aside": aside, "n": len(texts), "n_toxic": sum(t[1] for t in texts), "words": [t[2] for t in texts],
+                   "lang": [t[3] for t in texts], "toxic": [t[1] for t in texts]}
+            held[aside], size[aside], shard = [], 0, shard + (not aside) * n_tasks
+            return pa.RecordBatch.from_pylist([row], schema)
 
-    Without texts of both kinds, the score is the share of toxic ones.
+        for batch in small_batches(batches):
+            for text in zip(*(batch.column(c).to_pylist() for c in ("id_hash", "toxic", "words", "lang")), strict=True):
+                aside = text[0] % CALIBRATION_SHARE == 0
+                held[aside].append(text)
+                size[aside] += len(text[2]) // 4
+                if size[aside] >= SHARD_WORDS or len(held[aside]) >= 2 * SHARD_TEXTS:
+                    yield packed(aside)
+        yield from (packed(aside) for aside in held if held[aside])
+    return pack
+
+
+def labelled_shards(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, lang_col: str, label_col: str) -> DataFrame:
+    """The hashed words of all labelled texts, dealt by their ids to stored shards of one row each.
+
+    A fifth of the texts, by a hash of the id, is set ``aside``. Texts are moved once, whatever number of passes follows.
     """
     known = labels.select(labels[id_col].alias("label_id"), labels[label_col].cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    rows = as_bytes(whole_text(docs, id_col, text_col, {lang_col: "lang"}))
-    rows = rows.join(known, F.col("id") == F.col("label_id")).select(F.xxhash64("id").alias("id_hash"), "text", "lang", "toxic")
+    n_labels = known.count()
+    rows = _likely_labelled(as_bytes(whole_text(docs, id_col, text_col, {lang_col: "lang"})), known, n_labels)
 
     def read(batches):
         for batch in small_batches(batches):
-            words = [hashed_words(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id_hash"), pa.array([w.astype(np.uint32).tobytes() for w in words], pa.binary()),
-                                              batch.column("lang"), batch.column("toxic")], ["id_hash", "words", "lang", "toxic"])
+            words = [hashed_words(t.as_py()).astype(np.uint32).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words, pa.binary()), batch.column("lang")], ["id", "words", "lang"])
 
+    n_tasks = 1 + n_labels * (CALIBRATION_SHARE - 1) // CALIBRATION_SHARE // SHARD_TEXTS
+    words = rows.mapInArrow(read, f"id {rows.schema['id'].dataType.simpleString()}, words binary, lang string")
+    dealt = words.repartition(n_tasks, "id").join(known.repartition(n_tasks, "label_id"), F.col("id") == F.col("label_id"))
     path = f"{scratch_root(docs.sparkSession)}/toxicity-{uuid.uuid4().hex}"
-    rows.mapInArrow(read, "id_hash long, words binary, lang string, toxic int").write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    aside = F.pmod(F.col("id_hash"), F.lit(CALIBRATION_SHARE)) == 0
-    fitting = stored.filter(~aside)
-    n, toxic, size = fitting.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(F.octet_length("words")), F.lit(0))).first()
+    (dealt.select(F.xxhash64("id").alias("id_hash"), "toxic", "words", "lang")
+     .mapInArrow(_pack(n_tasks), "shard int, aside boolean, n long, n_toxic long, words array<binary>, lang array<string>, toxic array<int>")
+     .write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                   label_col: str = "toxic") -> ToxicityModel:
+    """Fit the classifier on all labelled documents; a fifth of them, by a hash of the id, sets the thresholds.
+
+    Without texts of both kinds, the score is the share of toxic ones.
+    """
+    stored = labelled_shards(docs, labels, id_col, text_col, lang_col, label_col)
+    fitting = stored.filter("not aside")
+    n_shards, n, toxic = fitting.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_toxic"), F.lit(0))).first()
     if toxic in (0, n):
         return _start(n, toxic)
-    n_shards = 1 + max(n // SHARD_TEXTS, size // 4 // SHARD_WORDS)
-    shard = F.pmod(F.xxhash64("id_hash"), F.lit(n_shards)).cast("int").alias("shard")
-    model = _fit(fitting.select(shard, "id_hash", "words", "toxic"), n_shards, n, toxic)
+    model = _fit(fitting.select("shard", "words", "toxic"), n_shards, n, toxic)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches):
-        for batch in small_batches(batches):
-            scores = [score(np.frombuffer(w.as_py(), np.uint32).astype(np.int64), shared.value) for w in batch.column("words")]
-            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64()), batch.column("lang"), batch.column("toxic")], ["score", "lang", "toxic"])
+        for batch in small_batches(batches, 1):
+            scores = [score(np.frombuffer(w, np.uint32).astype(np.int64), shared.value) for w in batch.column("words")[0].as_py()]
+            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64()), batch.column("lang").flatten(), batch.column("toxic").flatten()],
+                                             ["score", "lang", "toxic"])
 
-    return model._replace(thresholds=_thresholds(stored.filter(aside).mapInArrow(judge, "score double, lang string, toxic int")))
+    aside = stored.filter("aside").select("words", "lang", "toxic")
+    return model._replace(thresholds=_thresholds(aside.mapInArrow(judge, "score double, lang string, toxic int")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
