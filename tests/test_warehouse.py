@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tripmart import schemas
+from tripmart.operators import standardize as st
 from tripmart.operators import warehouse as wh
 from tripmart.plans import warehouse
+from tripmart.workspace import read_table
 
 STD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STANDARDIZED.fields)
 
@@ -145,3 +148,11 @@ def test_refresh_writes_fact_from_stored_silver_without_shuffle(spark, tables):
     fact = wh.fact_trips(store.read("silver_trips"), wh.dim_date(spark), wh.dim_time(spark), date_rows=7670)
     plan = _plan(fact.sortWithinPartitions("pickup_date"))
     assert "ShuffleExchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_silver_code_is_small_enough_to_be_compiled(spark, tables, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    raw = read_table(spark, tables, "yellow_trip_rows")
+    wh.silver_trips(st.standardize(raw)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
