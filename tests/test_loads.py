@@ -246,3 +246,24 @@ def test_reject_scan_pushes_infinity_filter_to_parquet(spark, landing):
         raw.where(st.may_hold_infinity(raw, src.PATH_COL)).explain("formatted")
     pushed = [line for line in buf.getvalue().splitlines() if line.startswith("PushedFilters")]
     assert pushed and "In(passenger_count, [-Infinity,Infinity])" in pushed[0]
+
+
+def test_paths_are_searched_for_labels_once_a_file_not_for_every_row(spark, landing, capsys):
+    files = [f for f in src.loadable(src.landed_files(spark, landing)) if f.taxi_type == "yellow"][:1]
+    loads.flagged_landing(spark, landing, files).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "regexp" not in plan
+
+
+def test_reading_a_daily_table_lists_its_folders_with_one_task_per_core(spark, tmp_path):
+    days = spark.range(60).selectExpr("timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(id) pickup_datetime", "id")
+    table, sc = str(tmp_path / "daily"), spark.sparkContext
+    sink.write_daily(days, table, "append", sort_cols=())
+    sc.setJobGroup("reading-days", "")
+    try:
+        assert len(sink.read_daily(spark, table, days.schema).columns) == 2
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("reading-days")]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= sc.defaultParallelism
