@@ -255,6 +255,13 @@ def test_paths_are_searched_for_labels_once_a_file_not_for_every_row(spark, land
     assert "FileScan parquet" in plan and "regexp" not in plan
 
 
+def test_choosing_a_year_does_not_search_the_path_of_every_row(spark, landing, capsys):
+    files = [f for f in src.loadable(src.landed_files(spark, landing)) if f.taxi_type == "yellow"][:1]
+    loads.flagged_landing(spark, landing, files).where("taxi_type = 'yellow' and year = 2024").explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "regexp" not in plan
+
+
 def test_reading_a_daily_table_lists_its_folders_with_one_task_per_core(spark, tmp_path):
     days = spark.range(60).selectExpr("timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(id) pickup_datetime", "id")
     table, sc = str(tmp_path / "daily"), spark.sparkContext
