@@ -101,3 +101,13 @@ def test_replay_matches_a_sequential_run(spark, tables):
         state.update(landed_now)
     got = {(r[0], r[1], r[2], r[3]): r[4] for r in ingest.replay_ingest_requests(spark, tables).collect()}
     assert got == expected
+
+
+def test_training_trips_are_worked_out_once_for_all_steps_of_the_fit(spark, monkeypatch):
+    silver = spark.range(200).selectExpr(
+        "md5(cast(id as string)) trip_id", "cast(id as double) fare_amount", "'yellow' taxi_type", "cast(id as double) trip_distance",
+        "cast(id as double) trip_duration_minutes", "timestamp_ntz '2024-01-01 08:00:00' pickup_datetime", "id pickup_location_id", "1 rate_code_id")
+    kept, fit = [], models.fit_fare_model
+    monkeypatch.setattr(models, "fit_fare_model", lambda train: kept.append(train.storageLevel.useMemory) or fit(train))
+    assert models.fare_estimate(silver).where("predicted_fare is null").isEmpty()
+    assert kept == [True]

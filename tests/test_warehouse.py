@@ -150,9 +150,14 @@ def test_refresh_writes_fact_from_stored_silver_without_shuffle(spark, tables):
     assert "ShuffleExchange" not in plan.replace("BroadcastExchange", "")
 
 
-def test_silver_code_is_small_enough_to_be_compiled(spark, tables, capsys):
+def test_silver_code_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
     """The JVM only interprets methods of more than 8,000 bytes."""
-    raw = read_table(spark, tables, "yellow_trip_rows")
-    wh.silver_trips(st.standardize(raw)).explain("codegen")
+    pickup = "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, id)"
+    spark.range(9).selectExpr(
+        "cast(id as int) VendorID", f"{pickup} tpep_pickup_datetime", f"{pickup} + interval 9 minutes tpep_dropoff_datetime",
+        *(f"cast(id as double) {c}" for c in ("passenger_count", "trip_distance", "RatecodeID", "fare_amount", "extra", "tip_amount", "total_amount")),
+        *(f"cast(id as int) {c}" for c in ("PULocationID", "DOLocationID")), "id payment_type",
+        "concat('taxi_type=yellow/year=2024/month=01/', id) source_file").write.parquet(f"{tmp_path}/rows.parquet")
+    wh.silver_trips(st.standardize(read_table(spark, str(tmp_path), "rows"))).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
