@@ -74,3 +74,14 @@ def test_files_of_the_target_size_stay(spark, scratch):
     small = Counter(r["day"] for r in C.daily_files(spark, scratch).collect() if r["size"] < target)
     assert max(small.values()) == 1 and stored(spark, scratch) == rows
     assert C.compact_daily(spark, scratch, SCHEMA, sort_cols=("taxi_type",), target=min(sizes)) == 0
+
+
+def test_rows_are_not_dealt_by_file_to_find_their_part(spark, scratch, capsys):
+    appended(spark, f"{scratch}/table", 2)
+    found = [(r["file"], r["address"], r["day"], 0) for r in C.daily_files(spark, f"{scratch}/table").collect()]
+    plan = spark.createDataFrame(found, "_file string, _address string, _day string, part long")
+    rows = C._with_part(C._read_files(spark, [f[0] for f in found], SCHEMA), plan)
+    assert rows.count() == 9
+    capsys.readouterr()
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

@@ -9,40 +9,27 @@ everyone reads the table through :func:`read_compacted`. Appends go on as before
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tripmart.sinks.tables import DAY_COLUMN
+from tripmart.sinks.tables import DAY_COLUMN, one_listing_task_per_core
 from tripmart.workspace import names_in, path_exists
 
 TARGET_BYTES = 128 << 20
 MERGED, REPLACED = "_merged", "_replaced"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _finished(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names_in(spark, f"{path}/{REPLACED}") if path_exists(spark, f"{path}/{REPLACED}/{name}/_SUCCESS")]
 
 
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """While files are looked up; Spark's own setting gives each of a table's thousands of small files or folders a task."""
-    usual = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(LISTING_TASKS, usual)
-
-
 def _listed(spark: SparkSession, folder: str) -> DataFrame:
     # The day's folder name tells days apart, also the one without a day.
-    with _one_listing_task_per_core(spark):
+    with one_listing_task_per_core(spark):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folder)
     return files.select(F.col("path").alias("file"), F.col("_metadata.file_path").alias("address"), F.col("length").alias("size"),
                         F.regexp_extract("path", f"/{DAY_COLUMN}=([^/]+)/", 1).alias("day"))
@@ -65,7 +52,7 @@ def daily_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_files(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
     # Given as single files, they bring no columns from their folders' names.
-    with _one_listing_task_per_core(spark):
+    with one_listing_task_per_core(spark):
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*files)
 
 
@@ -83,6 +70,15 @@ def _groups_to_merge(files: DataFrame, target: int) -> DataFrame:
     return parts.withColumn("together", F.count(F.lit(1)).over(Window.partitionBy("day", "part"))).where("together > 1").drop("together")
 
 
+def _with_part(small: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of small files with the ``part`` that their file merges into.
+
+    The plan has one row a file and goes to every task, so the rows aren't dealt by file, where a large file's would meet in one task.
+    """
+    rows = small.withColumn("_from", F.col("_metadata.file_path"))
+    return rows.join(F.broadcast(plan), F.col("_from") == F.col("_address")).drop("_from", "_file", "_address", "_day")
+
+
 def compact_daily(spark: SparkSession, path: str, schema: T.StructType, ts_col: str = "pickup_datetime",
                   sort_cols: tuple[str, ...] = ("taxi_type", "year", "month", "pickup_datetime"), target: int = TARGET_BYTES,
                   written: Callable[[str], None] | None = None) -> int:
@@ -101,9 +97,7 @@ def compact_daily(spark: SparkSession, path: str, schema: T.StructType, ts_col:
         plan = spark.createDataFrame(chosen, "_file string, _address string, _day string, part long")
         small = _read_files(spark, [c[0] for c in chosen], schema)
         merged = len({c[2:] for c in chosen})
-        (small.withColumn("_from", F.col("_metadata.file_path")).join(plan, F.col("_from") == F.col("_address"))
-         .drop("_from", *plan.columns[:3])
-         .withColumn(DAY_COLUMN, F.to_date(ts_col)).repartition(merged, DAY_COLUMN, "part")
+        (_with_part(small, plan).withColumn(DAY_COLUMN, F.to_date(ts_col)).repartition(merged, DAY_COLUMN, "part")
          .sortWithinPartitions(DAY_COLUMN, "part", *sort_cols)
          .write.partitionBy(DAY_COLUMN, "part").parquet(f"{path}/{MERGED}/{run}"))
         if _read_files(spark, [f"{path}/{MERGED}/{run}"], schema).count() != small.count():
