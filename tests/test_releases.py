@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import normalized
 from tripmart import schemas
 from tripmart.operators import warehouse as wh
-from tripmart.plans.releases import TABLES, ReleasedWarehouse
+from tripmart.plans.releases import TABLES, ReleasedWarehouse, _Folders
 from tripmart.plans.warehouse import standardized_rows
 from tripmart.workspace import read_table
 
@@ -99,3 +99,12 @@ def test_months_that_cant_be_taken_in(spark, tables, trips, tmp_path):
         warehouse.add_month("../x", 2024, 4, trips)
     warehouse.add_month("empty", 2031, 1, trips.limit(0))
     assert warehouse.read("fact_trips").count() == wh.silver_trips(trips.where("month = 3 and year = 2024")).count()
+
+
+def test_standardized_trips_of_a_load_are_not_dealt_out_by_day(spark, tmp_path):
+    pickup = "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(cast(id as int)) pickup_datetime"
+    others = [f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in TABLES["standardized_trips"] if f.name != "pickup_datetime"]
+    rows = spark.range(0, 60, 1, 2).selectExpr(pickup, *others).select(*TABLES["standardized_trips"].fieldNames())
+    stored = _Folders(spark, str(tmp_path), "all", None).keep("standardized_trips", lambda: rows)
+    assert normalized(stored.collect()) == normalized(rows.collect())
+    assert len(stored.inputFiles()) == 2

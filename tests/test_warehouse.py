@@ -161,3 +161,16 @@ def test_silver_code_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
     wh.silver_trips(st.standardize(read_table(spark, str(tmp_path), "rows"))).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_labels_are_looked_up_by_file_not_searched_in_every_row(spark, tmp_path, capsys):
+    """Rows of two labelled files and an unlabelled one, made up for the test."""
+    path = "element_at(array('taxi_type=yellow/year=2024/month=01/a', 'taxi_type=green/year=2023/month=12/b', 'misc/c'), cast(id % 3 as int) + 1)"
+    for name in warehouse.TRIP_TABLES:
+        spark.range(9).selectExpr("id VendorID", f"{path} source_file").write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = warehouse.standardized_rows(spark, str(tmp_path)).where("year = 2024 or month = 12")
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "regexp" not in plan
+    found = {tuple(r) for r in rows.groupBy("taxi_type", "year", "month").count().collect()}
+    assert found == {("yellow", 2024, 1, 9), ("green", 2023, 12, 9)}

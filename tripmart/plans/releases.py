@@ -48,7 +48,8 @@ class _Folders(Warehouse):
         """The stored table, written first unless an earlier run has finished it."""
         if not path_exists(self.spark, f"{self.path(table)}/_SUCCESS"):
             if table == "standardized_trips":
-                sink.write_daily(rows(), self.path(table), "overwrite")
+                # Only read as a whole, so it isn't dealt out by day.
+                sink.replace_table(rows(), self.path(table))
             else:
                 self.write(table, rows(), aligned)
             if self.finished:
